@@ -1,0 +1,27 @@
+"""Joins against lookup tables whose size is checked before they are broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A lookup side is broadcast only when it has at most this many rows.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def fits(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    Runs a small job that stops reading after ``max_rows + 1`` rows, so it costs at
+    most one pass over a bounded prefix, never the whole input.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when its row count is proven small, else unchanged.
+
+    Without the hint Spark falls back to its own size-based choice (shuffle join
+    when large), so the plan stays correct at any size.
+    """
+    return F.broadcast(df) if fits(df, max_rows) else df
