@@ -15,6 +15,7 @@ from lakeprep import workspace
 from lakeprep.operators import tables
 from lakeprep.operators.lookup import fits
 from lakeprep.sources import feeds
+from lakeprep.sources.files import list_files, read_binary_files
 from lakeprep.sources.tables import load
 
 SIZES_FOLDER = "feeds/sizes/"
@@ -180,3 +181,18 @@ def website_catalog(spark: SparkSession, data_dir: str, max_price: float = 200,
     return joined.select(
         "color_or_style", "price", "direct_url", "size_list", F.coalesce(bonus, F.lit(DEFAULT_UPSELL)).alias("upsell_product_desc")
     )
+
+
+def feed_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """The feed files stored under ``root``: file_path (no leading '/'), size_bytes, last_modified."""
+    listing = list_files(spark, root)
+    return listing.select(
+        F.regexp_replace("relative_path", "^/", "").alias("file_path"),
+        F.col("size").alias("size_bytes"),
+        "last_modified",
+    )
+
+
+def image_file_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Every image file under ``root`` read as one binary row: relative_path and bytes read."""
+    return read_binary_files(spark, root)

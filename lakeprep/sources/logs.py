@@ -68,10 +68,11 @@ def typed_records(staged: DataFrame) -> DataFrame:
     """
     v = F.try_parse_json(F.col("raw_log"))
     valid = F.col("raw_log").rlike(_OBJECT_START) & v.isNotNull()
+    modified = F.col("file_last_modified") if "file_last_modified" in staged.columns else F.lit(None).cast("timestamp")
     out = staged.where(valid).select(
         F.col(FILE),
         F.col(ROW),
-        F.col("file_last_modified"),
+        modified.alias("file_last_modified"),
         parse_event_time(field(v, "datetime_iso8601")).alias("datetime_iso8601"),
         field(v, "ip_address").alias("ip_address"),
         field(v, "user_event").alias("user_event"),
