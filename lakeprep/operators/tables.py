@@ -37,6 +37,16 @@ def create_or_replace(spark: SparkSession, df: DataFrame, name: str, root: str)
     path = _new_folder(root, name)
     df.write.parquet(path)
     _point(spark, name, path, df.schema)
+    return read(spark, name)
+
+
+def read(spark: SparkSession, name: str) -> DataFrame:
+    """The table's current rows, after refreshing its cached file listing.
+
+    Writers in other sessions (for example a streaming query's batches) add files
+    that a cached listing would not show yet.
+    """
+    spark.catalog.refreshTable(name)
     return spark.table(name)
 
 
@@ -47,13 +57,14 @@ def create_empty(spark: SparkSession, name: str, schema: StructType, root: str)
 
 def truncate(spark: SparkSession, name: str, root: str) -> DataFrame:
     """Empty the table (by pointing it at a new empty folder)."""
-    return create_empty(spark, name, spark.table(name).schema, root)
+    return create_empty(spark, name, read(spark, name).schema, root)
 
 
 def append(spark: SparkSession, df: DataFrame, name: str) -> None:
     """Add the rows of ``df`` to ``name``, matching columns by name."""
-    target_cols = spark.table(name).columns
+    target_cols = read(spark, name).columns
     df.select(*target_cols).write.insertInto(name)
+    spark.catalog.refreshTable(name)
 
 
 def merge_insert(
@@ -70,7 +81,7 @@ def merge_insert(
     The table is only appended to, never rewritten, and a rerun with the same
     source adds no row with a complete key.
     """
-    target = spark.table(name)
+    target = read(spark, name)
     new_rows = source.join(target.select(*keys), list(keys), "left_anti")
     if dedupe:
         new_rows = new_rows.dropDuplicates(list(keys))
@@ -91,7 +102,7 @@ def merge_update(
     Several matching source rows count as one match.  The table is rewritten into
     a new folder and then switched over.
     """
-    target = spark.table(name)
+    target = read(spark, name)
     matched = (
         source.select(*[F.col(s).alias(t) for t, s in on.items()])
         .where(F.greatest(*[F.col(t).isNull() for t in on]) == F.lit(False))
@@ -110,13 +121,13 @@ def merge_update(
 
 def delete_where(spark: SparkSession, name: str, predicate: Column, root: str) -> DataFrame:
     """Remove the rows where ``predicate`` is true; rows where it is NULL stay."""
-    kept = spark.table(name).where(~F.coalesce(predicate, F.lit(False)))
+    kept = read(spark, name).where(~F.coalesce(predicate, F.lit(False)))
     return create_or_replace(spark, kept, name, root)
 
 
 def snapshot(spark: SparkSession, source_name: str, backup_name: str, root: str) -> DataFrame:
     """Copy a table into an independent backup table (a distributed copy of its rows)."""
-    return create_or_replace(spark, spark.table(source_name), backup_name, root)
+    return create_or_replace(spark, read(spark, source_name), backup_name, root)
 
 
 def load_new_files(
@@ -134,7 +145,7 @@ def load_new_files(
     every file is loaded again (duplicating rows), as a forced reload does.
     ``extra`` adds columns (for example a load number) to the appended rows.
     """
-    loaded = spark.table(history_name).select(F.col("file_name").alias(file_col))
+    loaded = read(spark, history_name).select(F.col("file_name").alias(file_col))
     todo = records if force else records.join(loaded, [file_col], "left_anti")
     for col_name, expr in (extra or {}).items():
         todo = todo.withColumn(col_name, expr)
@@ -142,6 +153,6 @@ def load_new_files(
     try:
         append(spark, todo, name)
         files = todo.select(F.col(file_col).alias("file_name")).distinct()
-        append(spark, files.join(spark.table(history_name).select("file_name"), ["file_name"], "left_anti"), history_name)
+        append(spark, files.join(read(spark, history_name).select("file_name"), ["file_name"], "left_anti"), history_name)
     finally:
         todo.unpersist()
