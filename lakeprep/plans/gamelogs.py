@@ -15,6 +15,7 @@ from lakeprep import workspace
 from lakeprep.functions.ip import DEFAULT_BUCKET_WIDTH, ip_bucket, ipv4_to_int, parse_ip
 from lakeprep.functions.times import elapsed_micros, minutes_crossed, timestamp_text, utc_to_local
 from lakeprep.operators import tables
+from lakeprep.operators.components import component_sizes, components
 from lakeprep.operators.lookup import fits
 from lakeprep.operators.ordered import neighbour, running_max
 from lakeprep.operators.range_join import range_join, range_join_unbucketed
@@ -354,3 +355,16 @@ def approx_busiest_cities(spark: SparkSession, data_dir: str, top: int = 10) ->
         .agg(F.count(F.lit(1)).alias("events_estimate"))
     )
     return counts.orderBy(F.col("events_estimate").desc(), "country", "city").limit(top)
+
+
+def shared_ip_gamer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gamers linked, directly or through others, by using the same address text.
+
+    Groups are the connected components of gamers and addresses with two or more
+    gamers; each is named by its smallest login.
+    """
+    links = _parsed(spark, data_dir).select("user_login", "ip_address")
+    labelled = component_sizes(components(links, "user_login", "ip_address"), "user_login")
+    return labelled.where(F.col("component_size") >= 2).select(
+        "user_login", F.col("component").alias("group_id"), F.col("component_size").alias("group_size")
+    )
