@@ -119,9 +119,8 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     """
     root = path.rstrip("/")
     files = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .text(root)
+        spark.read.option("recursiveFileLookup", True)
+        .text(root, wholetext=True)
         .select(
             F.col("_metadata.file_path").alias("_path"),
             F.col("_metadata.file_modification_time").alias("file_last_modified"),
