@@ -50,6 +50,19 @@ def read(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def set_property(spark: SparkSession, name: str, key: str, value: str) -> None:
+    """Record ``key = value`` on the table (kept until the table is replaced)."""
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{key}' = '{value}')")
+
+
+def get_property(spark: SparkSession, name: str, key: str) -> str | None:
+    """The table property ``key``, or None when the table or the property is absent."""
+    if not spark.catalog.tableExists(name):
+        return None
+    rows = spark.sql(f"SHOW TBLPROPERTIES {name}").collect()
+    return next((r.value for r in rows if r.key == key), None)
+
+
 def create_empty(spark: SparkSession, name: str, schema: StructType, root: str) -> DataFrame:
     """Create or replace ``name`` as an empty table of the given schema."""
     return create_or_replace(spark, spark.createDataFrame([], schema), name, root)

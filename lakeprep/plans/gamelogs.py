@@ -16,11 +16,11 @@ from lakeprep.functions.ip import DEFAULT_BUCKET_WIDTH, ip_bucket, ipv4_to_int,
 from lakeprep.functions.times import elapsed_micros, minutes_crossed, timestamp_text, utc_to_local
 from lakeprep.operators import tables
 from lakeprep.operators.components import component_sizes, components
-from lakeprep.operators.lookup import fits
 from lakeprep.operators.ordered import neighbour, running_max
-from lakeprep.operators.range_join import range_join, range_join_unbucketed
+from lakeprep.operators.range_join import range_join
 from lakeprep.plans.enrich import ENHANCED_COLUMNS, enrich
 from lakeprep.sources import logs
+from lakeprep.sources.files import fingerprint
 from lakeprep.sources.tables import load
 
 
@@ -113,9 +113,10 @@ def ip_location_lookup(spark: SparkSession, data_dir: str, address: str = "1.0.0
 def log_locations_range_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every parsed log placed in every range that contains its address.
 
-    Written as the plain theta join (a broadcast nested loop) when the range table
-    is small enough to broadcast; beyond that bound the bucketed equi-join, which
-    returns the same rows, takes over so that no Cartesian product is planned.
+    The data needs no bucket key: the join derives its own fixed-width buckets
+    (ranges repeated per bucket they touch), so it is an equi-join plus a bounds
+    check instead of a nested loop over all pairs, and returns exactly the rows
+    of the plain ``BETWEEN`` join.
     """
     points = (
         _parsed(spark, data_dir)
@@ -126,10 +127,7 @@ def log_locations_range_join(spark: SparkSession, data_dir: str) -> DataFrame:
     ranges = load(spark, data_dir, "ip_locations").select(
         "start_ip_int", "end_ip_int", "city", "region", "country", "timezone"
     )
-    if fits(ranges, 200_000):
-        joined = range_join_unbucketed(points, ranges, "_ipv4", "start_ip_int", "end_ip_int")
-    else:
-        joined = range_join(points, ranges, "_ipv4", "start_ip_int", "end_ip_int")
+    joined = range_join(points, ranges, "_ipv4", "start_ip_int", "end_ip_int")
     return joined.select(
         logs.FILE, logs.ROW, "ip_address", "user_login", "start_ip_int", "end_ip_int",
         "city", "region", "country", "timezone",
@@ -159,36 +157,71 @@ def ip_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- the enhanced table ---------------------------------------------------------
 
 
+ENHANCED_TABLE = "logs_enhanced"
+ENHANCED_INPUTS = ["log_records", "ip_locations", "hour_labels"]
+_SOURCE_PROPERTY = "lakeprep.source_fingerprint"
+
+
+def _source_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    return fingerprint(spark, [f"{data_dir.rstrip('/')}/{name}.parquet" for name in ENHANCED_INPUTS])
+
+
 def logs_enhanced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: create or replace the ``logs_enhanced`` table and return it.
 
     Parsed logs are placed in every containing IP range (bucketed range join),
     their UTC time is converted to the range's time zone, and the weekday and
-    time-of-day label of the local time are added.
+    time-of-day label of the local time are added.  The table records a
+    fingerprint of the input files it was built from.
+    """
+    stamp = _source_fingerprint(spark, data_dir)
+    tables.create_or_replace(spark, enhanced_rows(spark, data_dir), ENHANCED_TABLE, workspace.table_root(spark))
+    tables.set_property(spark, ENHANCED_TABLE, _SOURCE_PROPERTY, stamp)
+    return tables.read(spark, ENHANCED_TABLE)
+
+
+def enhanced_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``logs_enhanced`` table for these inputs, built only when it is missing or stale.
+
+    Analyses of enriched events read the materialized table, as a warehouse
+    would, instead of parsing and joining the raw logs again.  It is rebuilt
+    whenever any input file was added, removed or rewritten since it was built.
     """
-    return tables.create_or_replace(spark, enhanced_rows(spark, data_dir), "logs_enhanced", workspace.table_root(spark))
+    if tables.get_property(spark, ENHANCED_TABLE, _SOURCE_PROPERTY) == _source_fingerprint(spark, data_dir):
+        return tables.read(spark, ENHANCED_TABLE)
+    return logs_enhanced(spark, data_dir)
 
 
 def unlocated_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed logs that the enrichment drops, with the first reason that applies."""
-    parsed = _parsed(spark, data_dir).withColumn("_ipv4", ipv4_to_int("ip_address"))
+    """Parsed logs that the enrichment drops, with the first reason that applies.
+
+    One left range join (a log without time or valid address simply finds no
+    range) and one aggregate per log give every reason in a single pass.
+    """
+    parsed = (
+        _parsed(spark, data_dir)
+        .select(logs.FILE, logs.ROW, "ip_address", "datetime_iso8601")
+        .withColumn("_ipv4", F.when(F.col("datetime_iso8601").isNotNull(), ipv4_to_int("ip_address")))
+    )
     ranges = load(spark, data_dir, "ip_locations").select(
         F.col("start_ip_int").alias("_lo"), F.col("end_ip_int").alias("_hi"), F.col("timezone").alias("_tz")
     )
-    candidates = parsed.where(F.col("datetime_iso8601").isNotNull() & F.col("_ipv4").isNotNull())
-    placed = range_join(candidates.select(logs.FILE, logs.ROW, "_ipv4"), ranges, "_ipv4", "_lo", "_hi", how="left")
+    placed = range_join(parsed, ranges, "_ipv4", "_lo", "_hi", how="left")
     per_log = placed.groupBy(logs.FILE, logs.ROW).agg(
-        F.count("_lo").alias("_ranges"), F.count("_tz").alias("_zoned")
+        F.first("ip_address").alias("ip_address"),
+        F.max(F.col("datetime_iso8601").isNull()).alias("_no_time"),
+        F.max(ipv4_to_int("ip_address").isNull()).alias("_bad_address"),
+        F.count("_lo").alias("_ranges"),
+        F.count("_tz").alias("_zoned"),
     )
     reason = (
-        F.when(F.col("datetime_iso8601").isNull(), "no_time")
-        .when(F.col("_ipv4").isNull(), "invalid_address")
+        F.when(F.col("_no_time"), "no_time")
+        .when(F.col("_bad_address"), "invalid_address")
         .when(F.col("_ranges") == 0, "no_range")
         .when(F.col("_zoned") == 0, "no_timezone")
     )
     return (
-        parsed.join(per_log, [logs.FILE, logs.ROW], "left")
-        .withColumn("reason", reason)
+        per_log.withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
         .select(logs.FILE, logs.ROW, "ip_address", "reason")
     )
@@ -241,7 +274,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     raw = staged.select(F.lit("raw").alias("layer"), F.col("raw").alias("row_count"))
     parsed = staged.select(F.lit("parsed").alias("layer"), F.col("parsed").alias("row_count"))
-    enhanced = enhanced_rows(spark, data_dir).agg(F.count(F.lit(1)).alias("row_count")).select(
+    enhanced = enhanced_table(spark, data_dir).agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit("enhanced").alias("layer"), "row_count"
     )
     return files.unionByName(raw).unionByName(parsed).unionByName(enhanced)
@@ -252,14 +285,14 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_by_daypart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched events and distinct gamers per country, weekday and time-of-day label."""
-    return enhanced_rows(spark, data_dir).groupBy("country", "dow_name", "tod_name").agg(
+    return enhanced_table(spark, data_dir).groupBy("country", "dow_name", "tod_name").agg(
         F.count(F.lit(1)).alias("events"), F.countDistinct("gamer_name").alias("gamers")
     )
 
 
 def user_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gamer's local event times as text, ascending, joined with ' / ' (NULL gamer is a group)."""
-    rows = enhanced_rows(spark, data_dir).select("gamer_name", "game_event_ltz", timestamp_text("game_event_ltz").alias("_t"))
+    rows = enhanced_table(spark, data_dir).select("gamer_name", "game_event_ltz", timestamp_text("game_event_ltz").alias("_t"))
     return rows.groupBy("gamer_name").agg(
         F.expr("listagg(_t, ' / ') WITHIN GROUP (ORDER BY game_event_ltz)").alias("login_and_logout")
     )
@@ -284,12 +317,12 @@ def session_rows(enhanced: DataFrame) -> DataFrame:
 
 def session_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minutes from each event to the gamer's next by local time, longest first."""
-    return session_rows(enhanced_rows(spark, data_dir)).orderBy(F.col("game_session_length").desc())
+    return session_rows(enhanced_table(spark, data_dir)).orderBy(F.col("game_session_length").desc())
 
 
 def _gamer_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
-        enhanced_rows(spark, data_dir)
+        enhanced_table(spark, data_dir)
         .where(F.col("gamer_name").isNotNull())
         .select("gamer_name", "game_event_utc", "game_event_name")
         .distinct()
@@ -327,7 +360,7 @@ def inactivity_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 3
 
 def approx_distinct_gamers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog estimate (1% relative error) of distinct gamers per country."""
-    return enhanced_rows(spark, data_dir).groupBy("country").agg(
+    return enhanced_table(spark, data_dir).groupBy("country").agg(
         F.approx_count_distinct("gamer_name", rsd=0.01).cast("double").alias("gamers_estimate")
     )
 
@@ -336,7 +369,7 @@ def approx_session_length_quantiles(spark: SparkSession, data_dir: str) -> DataF
     """Approximate 50th, 90th and 99th percentiles of session length (rank error 1/10,000)."""
     q = F.percentile_approx("game_session_length", [0.5, 0.9, 0.99], 10000)
     return (
-        session_rows(enhanced_rows(spark, data_dir))
+        session_rows(enhanced_table(spark, data_dir))
         .agg(q.alias("_q"))
         .select(*[F.col("_q").getItem(i).cast("bigint").alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
     )
@@ -349,7 +382,7 @@ def approx_busiest_cities(spark: SparkSession, data_dir: str, top: int = 10) ->
     exact (well inside any error bound) and cost one pass over the events.
     """
     counts = (
-        enhanced_rows(spark, data_dir)
+        enhanced_table(spark, data_dir)
         .where(F.col("city").isNotNull())
         .groupBy("country", "city")
         .agg(F.count(F.lit(1)).alias("events_estimate"))

@@ -74,3 +74,27 @@ def read_binary_files(spark: SparkSession, root: str) -> DataFrame:
     joined = listing.join(content, "relative_path", "left")
     length = F.coalesce(F.col("_read"), F.when(F.col("size") == 0, F.lit(0).cast("bigint")))
     return joined.select("relative_path", length.alias("length"))
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short digest of the files under ``paths``: their names, sizes and modification times.
+
+    Two calls give the same digest exactly when no file was added, removed or
+    rewritten, so it tells whether a table derived from these inputs is current.
+    Only listing metadata is read.
+    """
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    digest = hashlib.sha256()
+    for root in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(root)
+        fs = hpath.getFileSystem(conf)
+        entries = []
+        found = fs.listFiles(hpath, True)
+        while found.hasNext():
+            status = found.next()
+            entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+        digest.update("\n".join([fs.makeQualified(hpath).toString(), *sorted(entries)]).encode())
+    return digest.hexdigest()[:24]

@@ -85,11 +85,12 @@ def typed_records(staged: DataFrame) -> DataFrame:
 def parse_stage(records: DataFrame) -> DataFrame:
     """Typed valid records of the stage, each (file, row) once.
 
-    Parsing happens before the dedup so that only the typed fields, not the raw
-    text, cross the shuffle.
+    The dedup shuffle runs first, so parsing, the costly part, runs once per
+    distinct record and is spread over all shuffle partitions whatever the input's
+    file layout (a single large file would otherwise be parsed by one task).
     """
     cols = [c for c in records.columns if c in (FILE, ROW, "file_last_modified", "raw_log")]
-    return stage_records(typed_records(records.select(*cols)))
+    return typed_records(stage_records(records.select(*cols)))
 
 
 def parsed_logs(records: DataFrame) -> DataFrame:
