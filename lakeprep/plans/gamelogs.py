@@ -8,14 +8,17 @@ place and time zone), ``hour_labels`` (a time-of-day label per local hour) and
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep import workspace
-from lakeprep.functions.ip import DEFAULT_BUCKET_WIDTH, ip_bucket, ipv4_to_int, parse_ip
+from lakeprep.functions.ip import DEFAULT_BUCKET_WIDTH, ip_bucket, ipv4_to_int, parse_ip, register_sql_functions
 from lakeprep.functions.times import elapsed_micros, minutes_crossed, timestamp_text, utc_to_local
 from lakeprep.operators import tables
 from lakeprep.operators.components import component_sizes, components
+from lakeprep.operators.lookup import fits
 from lakeprep.operators.ordered import neighbour, running_max
 from lakeprep.operators.range_join import range_join
 from lakeprep.plans.enrich import ENHANCED_COLUMNS, enrich
@@ -401,3 +404,44 @@ def shared_ip_gamer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.where(F.col("component_size") >= 2).select(
         "user_login", F.col("component").alias("group_id"), F.col("component_size").alias("group_size")
     )
+
+
+# The enrichment in Spark SQL.  Ranges are repeated for every 65,536-wide bucket
+# they touch, so the join is an equality on the bucket plus the bounds check.
+ENRICH_IN_SPARK_SQL = """
+SELECT {hint} p.ip_address, p.user_login AS gamer_name, p.user_event AS game_event_name,
+       p.datetime_iso8601 AS game_event_utc, l.city, l.region, l.country, l.timezone AS gamer_ltz_name,
+       convert_timezone('UTC', l.timezone, p.datetime_iso8601) AS game_event_ltz,
+       dayname(convert_timezone('UTC', l.timezone, p.datetime_iso8601)) AS dow_name,
+       h.tod_name
+FROM {parsed} p
+JOIN (SELECT r.*,
+             explode(sequence(start_ip_int - pmod(start_ip_int, 65536), end_ip_int - pmod(end_ip_int, 65536),
+                              CAST(65536 AS BIGINT))) AS bucket_key
+      FROM {locations} r
+      WHERE start_ip_int <= end_ip_int AND timezone IS NOT NULL) l
+  ON ip_join_key(p.ip_address) = l.bucket_key
+ AND ip_to_int(p.ip_address) BETWEEN l.start_ip_int AND l.end_ip_int
+JOIN {labels} h ON h.hour = hour(convert_timezone('UTC', l.timezone, p.datetime_iso8601))
+WHERE p.datetime_iso8601 IS NOT NULL
+"""
+
+
+def logs_enhanced_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enrichment written in Spark SQL with the ``ip_to_int`` and ``ip_join_key`` SQL functions.
+
+    The functions are SQL expressions that the analyzer inlines, so the plan is the
+    same kind of JVM-only equi-join as ``logs_enhanced``; lookups are broadcast only
+    when their row counts are proven small.
+    """
+    register_sql_functions(spark)
+    suffix = uuid.uuid4().hex[:8]
+    names = {"parsed": f"parsed_logs_{suffix}", "locations": f"ip_locations_{suffix}", "labels": f"hour_labels_{suffix}"}
+    _parsed(spark, data_dir).createOrReplaceTempView(names["parsed"])
+    locations = load(spark, data_dir, "ip_locations")
+    labels = load(spark, data_dir, "hour_labels")
+    locations.createOrReplaceTempView(names["locations"])
+    labels.createOrReplaceTempView(names["labels"])
+    small = [alias for alias, df in (("l", locations), ("h", labels)) if fits(df)]
+    hint = f"/*+ BROADCAST({', '.join(small)}) */" if small else ""
+    return spark.sql(ENRICH_IN_SPARK_SQL.format(hint=hint, **names))

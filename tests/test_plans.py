@@ -34,3 +34,10 @@ def test_ordered_operators_do_not_partition_by_key_alone(spark, data_root):
     assert "rangepartitioning" in plan.lower()
     plan = _plan(trails.trail_wkt_lengths(spark, f"{data_root}/sf0.001"))
     assert "rangepartitioning" in plan.lower()
+
+
+def test_sql_enrichment_inlines_functions_into_an_equi_join(spark, data_root):
+    plan = _plan(gamelogs.logs_enhanced_sql(spark, f"{data_root}/sf0.001"))
+    for forbidden in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert forbidden not in plan
+    assert "BroadcastHashJoin" in plan or "SortMergeJoin" in plan
