@@ -10,12 +10,12 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def fits(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
+    """True when the lookup ``df`` has at most ``max_rows`` rows.
 
-    Runs a small job that stops reading after ``max_rows + 1`` rows, so it costs at
-    most one pass over a bounded prefix, never the whole input.
+    A distributed count (partial counts per task, one tiny final merge): one pass
+    over the lookup side only, never over the large side it will be joined to.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

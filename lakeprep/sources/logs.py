@@ -8,7 +8,7 @@ JSON object; invalid records are set aside, never guessed at.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -53,10 +53,14 @@ def field(v: Column, key: str) -> Column:
 def stage_records(records: DataFrame) -> DataFrame:
     """One row per (file, row): repeated listings of a file collapse to one.
 
-    Copies of a (file, row) carry the same record, so the first one is kept.
-    The dedup runs as a partial (map-side) plus final aggregate on the two keys.
+    Copies of a (file, row) carry the same record, so any one is kept.  Copies
+    are rare, so a map-side partial aggregate would sort every map task's input
+    for little gain; instead rows shuffle on the two keys and the first row of
+    each key is kept after the reduce-side sort.
     """
-    return records.dropDuplicates(KEYS)
+    order = F.col("raw_log") if "raw_log" in records.columns else F.col(ROW)
+    first = F.row_number().over(Window.partitionBy(*KEYS).orderBy(order))
+    return records.withColumn("_copy", first).where(F.col("_copy") == 1).drop("_copy")
 
 
 def typed_records(staged: DataFrame) -> DataFrame:
