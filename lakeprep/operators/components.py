@@ -7,9 +7,11 @@ the component, so the fixpoint labels every node with the smallest node of its
 component.  Jumping makes the number of rounds grow with the logarithm of the
 component diameter rather than the diameter itself.
 
-Each round is a few joins and partial-plus-final aggregates; its result is
-checkpointed to the session's shared checkpoint folder, which cuts the lineage
-and lets a lost executor be replaced without recomputing earlier rounds.
+Each round is a few joins and partial-plus-final aggregates; its labels are
+written as Parquet to a folder of this run under the session's shared checkpoint
+folder and read back, which cuts the lineage (a lost executor never forces earlier
+rounds to be recomputed) at the cost of one write per round.  The folder of the
+round before is removed once the next one is written.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeprep import workspace
+
 
 def components(links: DataFrame, node: str, via: str, max_rounds: int = 100) -> DataFrame:
     """Label each ``node`` with the smallest node of its component.
@@ -25,26 +29,38 @@ def components(links: DataFrame, node: str, via: str, max_rounds: int = 100) ->
     ``via`` value.  NULLs in either column are ignored.  Returns (node, component).
     Raises if ``max_rounds`` pass without reaching the fixpoint.
     """
-    edges = (
+    spark = links.sparkSession
+    base = workspace.run_dir(spark, "components")
+
+    def materialize(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{base}/{name}")
+        return spark.read.parquet(f"{base}/{name}")
+
+    edges = materialize(
         links.where(F.col(node).isNotNull() & F.col(via).isNotNull())
         .select(F.col(node).alias("n"), F.col(via).alias("v"))
-        .distinct()
-        .checkpoint()
+        .distinct(),
+        "edges",
     )
-    labels = edges.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
-    for _ in range(max_rounds):
+    labels = materialize(edges.select("n").distinct().withColumn("label", F.col("n")), "round-0")
+    for round_no in range(1, max_rounds + 1):
         via_min = edges.join(labels, "n").groupBy("v").agg(F.min("label").alias("via_label"))
         offered = edges.join(via_min, "v").groupBy("n").agg(F.min("via_label").alias("offered"))
         lowered = labels.join(offered, "n", "left").select(
             "n", F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label")
         )
         parent = lowered.select(F.col("n").alias("label"), F.col("label").alias("parent_label"))
-        jumped = lowered.join(parent, "label", "left").select(
-            "n", F.least(F.col("label"), F.coalesce(F.col("parent_label"), F.col("label"))).alias("label")
-        ).checkpoint()
+        jumped = materialize(
+            lowered.join(parent, "label", "left").select(
+                "n", F.least(F.col("label"), F.coalesce(F.col("parent_label"), F.col("label"))).alias("label")
+            ),
+            f"round-{round_no}",
+        )
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "n").where(F.col("label") != F.col("old"))
+        done = changed.isEmpty()
+        workspace.remove_own(spark, f"{base}/round-{round_no - 1}")
         labels = jumped
-        if changed.isEmpty():
+        if done:
             return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 

@@ -30,3 +30,12 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def table_root(spark: SparkSession) -> str:
     """Folder under which the jobs' named tables keep their versions."""
     return f"{shared_dir(spark)}/lakeprep/tables"
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created under the shared folder (never a caller's path)."""
+    if f"{shared_dir(spark)}/lakeprep/" not in path and not path.startswith(shared_dir(spark).replace("file:", "")):
+        raise ValueError(f"refusing to remove {path}: not a lakeprep working folder")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
