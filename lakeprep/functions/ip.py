@@ -5,25 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Four dot-separated groups of one to three ASCII digits; each group is then
-# checked to be at most 255.
-IPV4_PATTERN = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}$"
+# One octet: 0 to 255 written with one to three ASCII digits (leading zeros allowed).
+OCTET_PATTERN = r"(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+# A dotted IPv4 address: four octets, nothing before or after.
+IPV4_PATTERN = rf"^{OCTET_PATTERN}\.{OCTET_PATTERN}\.{OCTET_PATTERN}\.{OCTET_PATTERN}$"
 
 # Width of the buckets used to turn a range lookup into an equi-join.
 DEFAULT_BUCKET_WIDTH = 65536
 
 
 def ipv4_to_int(address: Column | str) -> Column:
-    """a.b.c.d as a*2^24 + b*2^16 + c*2^8 + d (BIGINT); NULL unless a valid IPv4."""
+    """a.b.c.d as a*2^24 + b*2^16 + c*2^8 + d (BIGINT); NULL unless a valid IPv4.
+
+    The pattern validates every octet, so the value is folded from one split
+    without further checks (an expression Spark evaluates once per row).
+    """
     address = F.col(address) if isinstance(address, str) else address
-    parts = F.split(address, r"\.")
-    octets = [parts.getItem(i).cast("bigint") for i in range(4)]
-    in_range = octets[0] <= 255
-    for octet in octets[1:]:
-        in_range = in_range & (octet <= 255)
-    value = octets[0] * 16777216 + octets[1] * 65536 + octets[2] * 256 + octets[3]
-    # CASE evaluates its branch only for matching rows, so no cast sees bad text.
-    return F.when(address.rlike(IPV4_PATTERN), F.when(in_range, value))
+    value = F.aggregate(F.split(address, r"\."), F.lit(0).cast("bigint"), lambda acc, octet: acc * 256 + octet.cast("bigint"))
+    return F.when(address.rlike(IPV4_PATTERN), value)
 
 
 def ip_bucket(value: Column | str, width: int = DEFAULT_BUCKET_WIDTH) -> Column:
@@ -44,15 +43,16 @@ def parse_ip(address: Column | str) -> Column:
 
 
 def register_sql_functions(spark: SparkSession, width: int = DEFAULT_BUCKET_WIDTH) -> None:
-    """Expose ``ip_to_int(text)`` and ``ip_join_key(text)`` to Spark SQL as SQL functions."""
-    to_int = (
-        "CASE WHEN ip RLIKE '^[0-9]{1,3}\\\\.[0-9]{1,3}\\\\.[0-9]{1,3}\\\\.[0-9]{1,3}$' THEN "
-        "CASE WHEN cast(split(ip, '\\\\.')[0] AS BIGINT) <= 255 AND cast(split(ip, '\\\\.')[1] AS BIGINT) <= 255 "
-        "AND cast(split(ip, '\\\\.')[2] AS BIGINT) <= 255 AND cast(split(ip, '\\\\.')[3] AS BIGINT) <= 255 "
-        "THEN cast(split(ip, '\\\\.')[0] AS BIGINT) * 16777216 + cast(split(ip, '\\\\.')[1] AS BIGINT) * 65536 "
-        "+ cast(split(ip, '\\\\.')[2] AS BIGINT) * 256 + cast(split(ip, '\\\\.')[3] AS BIGINT) END END"
+    """Expose ``ip_to_int(text)`` and ``ip_join_key(text)`` to Spark SQL as SQL functions.
+
+    They are SQL expressions, so the analyzer inlines them and plans stay JVM-only.
+    """
+    pattern = IPV4_PATTERN.replace("\\", "\\\\")
+    spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION ip_to_int(ip STRING) RETURNS BIGINT RETURN "
+        f"CASE WHEN ip RLIKE '{pattern}' "
+        "THEN aggregate(split(ip, '\\\\.'), CAST(0 AS BIGINT), (acc, x) -> acc * 256 + CAST(x AS BIGINT)) END"
     )
-    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION ip_to_int(ip STRING) RETURNS BIGINT RETURN {to_int}")
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION ip_join_key(ip STRING) RETURNS BIGINT "
         f"RETURN ip_to_int(ip) - pmod(ip_to_int(ip), CAST({int(width)} AS BIGINT))"
