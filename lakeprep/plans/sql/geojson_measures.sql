@@ -8,5 +8,8 @@ SELECT file_name, feature_index, json_extract_string(f, '$.properties.Name') AS
        list_max(list_transform(v, lambda q: q[1])) AS max_eastwest,
        list_min(list_transform(v, lambda q: q[2])) AS min_northsouth,
        list_max(list_transform(v, lambda q: q[2])) AS max_northsouth
-FROM (SELECT *, coalesce(flatten(lines), line, CASE WHEN point IS NOT NULL THEN [point] END) AS v
+FROM (SELECT *, CASE WHEN kind = 'Point' THEN CASE WHEN point IS NOT NULL THEN [point] END
+                     WHEN kind IN ('LineString', 'MultiPoint') THEN line
+                     WHEN kind IN ('MultiLineString', 'Polygon') THEN flatten(lines)
+                     WHEN kind = 'MultiPolygon' THEN flatten(flatten(polygons)) END AS v
       FROM {{geojson_shapes}} s) t

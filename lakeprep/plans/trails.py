@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakeprep.functions.geo import Shape, coordinate, decimal_text, haversine_m
 from lakeprep.operators.ordered import neighbour
+from lakeprep.sources.feeds import read_text_files
 from lakeprep.sources.tables import load
 
 BOUNDS = ["min_eastwest", "max_eastwest", "min_northsouth", "max_northsouth"]
@@ -112,14 +113,23 @@ def trail_wkt_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return point_lines(_points(spark, data_dir)).select("trail_name", F.col("trail_length").alias("length_of_trail"))
 
 
+def parse_documents(documents: DataFrame) -> DataFrame:
+    """(file_name, document text) rows as (file_name, v VARIANT); text that is not JSON is left out."""
+    parsed = documents.select("file_name", F.try_parse_json("document").alias("v"))
+    return parsed.where(F.col("v").isNotNull())
+
+
+def documents_from_files(spark: SparkSession, root: str) -> DataFrame:
+    """GeoJSON files under ``root`` as (file_name, document) rows, one per file."""
+    return read_text_files(spark, root).select(F.col("file_path").alias("file_name"), F.col("body").alias("document"))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = load(spark, data_dir, "trail_documents").select("file_name", F.try_parse_json("document").alias("v"))
-    return docs.where(F.col("v").isNotNull())
+    return parse_documents(load(spark, data_dir, "trail_documents").select("file_name", "document"))
 
 
-def trail_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: the first feature's name, coordinates, geometry, length, properties and the CRS."""
-    docs = _documents(spark, data_dir)
+def first_features(docs: DataFrame) -> DataFrame:
+    """Per parsed document: the first feature's name, coordinates, geometry, length, properties and CRS."""
     first = F.try_variant_get(F.col("v"), "$.features[0]", "variant")
     geometry = F.try_variant_get(first, "$.geometry", "variant")
     shape = Shape(geometry)
@@ -134,9 +144,9 @@ def trail_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def trail_document_all_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every feature of every document with its type, vertex count, length and bounds."""
-    features = _documents(spark, data_dir).select(
+def all_features(docs: DataFrame) -> DataFrame:
+    """Every feature of every parsed document with its type, vertex count, length and bounds."""
+    features = docs.select(
         "file_name",
         F.posexplode(F.try_variant_get(F.col("v"), "$.features", "array<variant>")).alias("feature_index", "f"),
     )
@@ -157,6 +167,16 @@ def trail_document_all_features(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def trail_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the first feature's name, coordinates, geometry, length, properties and the CRS."""
+    return first_features(_documents(spark, data_dir))
+
+
+def trail_document_all_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature of every document with its type, vertex count, length and bounds."""
+    return all_features(_documents(spark, data_dir))
+
+
 def _document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     first = F.try_variant_get(F.col("v"), "$.features[0]", "variant")
     shape = Shape(F.try_variant_get(first, "$.geometry", "variant"))

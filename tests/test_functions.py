@@ -120,3 +120,35 @@ def test_text_cleaning(spark):
     df = spark.createDataFrame([("\r\n L ",), ("  ",), ("a\nb\r\n",)], "s string")
     got = [(r.t, r.c, r.n) for r in df.select(text.trim_spaces("s").alias("t"), text.strip_crlf("s").alias("c"), text.empty_to_null(text.trim_spaces("s")).alias("n")).collect()]
     assert got == [("\r\n L", " L ", "\r\n L"), ("", "  ", None), ("a\nb\r\n", "a\nb", "a\nb\r\n")]
+
+
+def test_wkt_positions_and_kinds(spark):
+    df = spark.createDataFrame(
+        [("POINT(-104.5 39.7)",), ("LINESTRING(0 0,1 0, 1 1)",), ("POLYGON((0 0, 1 0, 1 1, 0 0))",), ("CIRCLE(1 1)",), ("LINESTRING()",), (None,)],
+        "w string",
+    )
+    got = [(r.k, r.p) for r in df.select(geo.wkt_kind("w").alias("k"), geo.wkt_positions("w").alias("p")).collect()]
+    assert got[0] == ("Point", [[-104.5, 39.7]])
+    assert got[1] == ("LineString", [[0.0, 0.0], [1.0, 0.0], [1.0, 1.0]])
+    assert got[2][0] == "Polygon" and len(got[2][1]) == 4
+    assert got[3] == (None, None) and got[4][1] is None and got[5] == (None, None)
+
+
+def test_shapes_of_every_geometry_type(spark):
+    docs = [
+        '{"type":"Point","coordinates":[1,2,300]}',
+        '{"type":"LineString","coordinates":[[0,0],[1,0,5],[1,1]]}',
+        '{"type":"MultiLineString","coordinates":[[[0,0],[1,0]],[[1,1],[1,2]]]}',
+        '{"type":"Polygon","coordinates":[[[0,0],[2,0],[2,2],[0,0]]]}',
+        "null",
+    ]
+    df = spark.createDataFrame([(d,) for d in docs], "g string").select(F.try_parse_json("g").alias("v"))
+    shape = geo.Shape(F.col("v"))
+    west, east, south, north = shape.bounds()
+    rows = df.select(shape.vertex_count().alias("n"), shape.length().alias("len"), west.alias("w"), north.alias("nn")).collect()
+    assert [r.n for r in rows] == [1, 3, 4, 4, 0]
+    assert rows[0].len == 0.0 and (rows[0].w, rows[0].nn) == (1.0, 2.0)
+    assert round(rows[1].len, 2) == 222390.16
+    assert round(rows[2].len, 2) == round(2 * 111195.08, 2)
+    assert rows[3].len is None and rows[3].nn == 2.0
+    assert rows[4].len is None and rows[4].w is None

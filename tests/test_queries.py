@@ -73,3 +73,21 @@ def test_approximate_jobs_stay_within_bounds(spark, data_root):
 def test_trail_latitudes_are_plausible(spark, data_root):
     bad = trails.trail_points_clean(spark, f"{data_root}/odd").where("lat < -90 OR lat > 90").count()
     assert bad == 0
+
+
+def test_length_of_the_wkt_line_equals_the_trail_length(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from lakeprep.functions.geo import path_length, wkt_positions
+
+    data_dir = f"{data_root}/odd"
+    lines = trails.trail_linestring_wkt(spark, data_dir).select(
+        "trail_name", path_length(wkt_positions("my_linestring")).alias("from_text")
+    )
+    lengths = trails.trail_wkt_lengths(spark, data_dir)
+    both = lines.join(lengths, "trail_name").collect()
+    assert both
+    for r in both:
+        assert (r.from_text is None) == (r.length_of_trail is None)
+        if r.from_text is not None:
+            assert abs(r.from_text - r.length_of_trail) <= 1e-6 * max(1.0, r.length_of_trail)

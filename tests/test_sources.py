@@ -78,3 +78,21 @@ def test_log_files_read_with_row_numbers(spark, scratch_dir):
     parsed = logs.parsed_logs(recs).collect()
     assert [(r.log_file_row_id, r.user_login) for r in parsed] == [(1, "a")]
     assert [r.log_file_row_id for r in logs.invalid_records(recs).collect()] == [2]
+
+
+def test_geojson_documents_read_from_files(spark, scratch_dir):
+    from lakeprep.plans import trails
+
+    folder = os.path.join(scratch_dir, "trails")
+    os.makedirs(folder)
+    # Made-up GeoJSON: one pretty-printed document, one broken file.
+    with open(os.path.join(folder, "a.geojson"), "w") as fh:
+        fh.write('{\n "crs": {"properties": {"name": "CRS84"}},\n "features": [\n  {"properties": {"Name": "t1"},\n   "geometry": {"type": "LineString", "coordinates": [[0, 0], [1, 0, 5], [1, 1]]}}]}\n')
+    with open(os.path.join(folder, "b.geojson"), "w") as fh:
+        fh.write('{"features": [')
+    docs = trails.parse_documents(trails.documents_from_files(spark, scratch_dir))
+    rows = trails.all_features(docs).collect()
+    assert len(rows) == 1 and rows[0].file_name == "trails/a.geojson" and rows[0].vertex_count == 3
+    assert round(rows[0].trail_length, 2) == 222390.16
+    first = trails.first_features(docs).first()
+    assert first.specs == "CRS84" and first.feature_name == "t1"
