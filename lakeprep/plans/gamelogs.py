@@ -21,7 +21,7 @@ from lakeprep.operators.components import component_sizes, components
 from lakeprep.operators.lookup import fits
 from lakeprep.operators.ordered import neighbour, running_max
 from lakeprep.operators.range_join import range_join
-from lakeprep.plans.enrich import ENHANCED_COLUMNS, enrich
+from lakeprep.plans.enrich import enrich
 from lakeprep.sources import logs
 from lakeprep.sources.files import fingerprint
 from lakeprep.sources.tables import load

@@ -76,8 +76,6 @@ def test_trail_latitudes_are_plausible(spark, data_root):
 
 
 def test_length_of_the_wkt_line_equals_the_trail_length(spark, data_root):
-    from pyspark.sql import functions as F
-
     from lakeprep.functions.geo import path_length, wkt_positions
 
     data_dir = f"{data_root}/odd"

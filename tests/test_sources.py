@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from pyspark.sql import functions as F
 
 from lakeprep.plans import catalog
@@ -96,3 +99,25 @@ def test_geojson_documents_read_from_files(spark, scratch_dir):
     assert round(rows[0].trail_length, 2) == 222390.16
     first = trails.first_features(docs).first()
     assert first.specs == "CRS84" and first.feature_name == "t1"
+
+
+def _python_product_line(body: str):
+    def clean(value):
+        if value is None:
+            return None
+        value = value.strip(" ")
+        return None if value == "" else value.replace("\r\n", "")
+
+    out = []
+    for record in body.split(";"):
+        parts = record.split("|")
+        out.append(tuple(clean(parts[i]) if i < len(parts) else None for i in range(3)))
+    return out
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(body=st.text(alphabet=" ab|;\r\n", max_size=40))
+def test_product_line_cleaning_matches_plain_python(spark, body):
+    df = spark.createDataFrame([("feeds/product_line/x.txt", body)], "file_path string, body string")
+    got = [tuple(r) for r in catalog.product_line_from_feed(df).collect()]
+    assert got == _python_product_line(body)

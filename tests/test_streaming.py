@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
-
 from lakeprep import workspace
 from lakeprep.operators import tables
 from lakeprep.plans.enrich import MERGE_KEY
