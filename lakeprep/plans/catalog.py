@@ -196,3 +196,32 @@ def feed_inventory(spark: SparkSession, root: str) -> DataFrame:
 def image_file_scan(spark: SparkSession, root: str) -> DataFrame:
     """Every image file under ``root`` read as one binary row: relative_path and bytes read."""
     return read_binary_files(spark, root)
+
+
+# Image URLs of the catalog start with this 53-character prefix; the image path follows.
+IMAGE_URL_PREFIX = "https://media.shop-example.test/catalog/2026/clothing"
+
+
+def catalog_items_without_image(spark: SparkSession, data_dir: str, url_prefix: str = IMAGE_URL_PREFIX) -> DataFrame:
+    """Clothing items whose URL matches no image file, with the reason.
+
+    Reasons, first that applies: 'no_url'; 'other_host' (the URL does not start
+    with ``url_prefix``); 'extension_case' (only a different letter case of
+    the path matches a file); 'missing_file'.  Two anti/semi joins on the path,
+    no per-item lookups.
+    """
+    products = load(spark, data_dir, "catalog_products")
+    images = load(spark, data_dir, "image_files").select(F.col("relative_path").alias("_path"))
+    keyed = products.withColumn("_path", F.substring("direct_url", URL_PATH_START, URL_PATH_LENGTH))
+    unmatched = keyed.join(images, "_path", "left_anti")
+    lower_images = images.select(F.lower("_path").alias("_lower")).distinct()
+    flagged = unmatched.withColumn("_lower", F.lower("_path")).join(
+        lower_images.withColumn("_case_match", F.lit(True)), "_lower", "left"
+    )
+    reason = (
+        F.when(F.col("direct_url").isNull(), "no_url")
+        .when(~F.col("direct_url").startswith(url_prefix), "other_host")
+        .when(F.col("_case_match"), "extension_case")
+        .otherwise("missing_file")
+    )
+    return flagged.select("color_or_style", "direct_url", "price", reason.alias("reason"))

@@ -221,3 +221,28 @@ def trails_bounding_polygon(spark: SparkSession, data_dir: str) -> DataFrame:
     return extent.select(
         "west", "east", "south", "north", F.concat(F.lit("POLYGON(("), *ring, F.lit("))")).alias("bounding_polygon")
     )
+
+
+def trail_point_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trail: points, usable points (both coordinates), repeated point ids, missing
+    elevations and the elevation range, to check the point feed before lines are built.
+
+    One partial-plus-final aggregate per trail, after a per-(trail, point id) count
+    that finds repeats without holding any trail's points in one place.
+    """
+    points = load(spark, data_dir, "trail_points")
+    per_point = points.groupBy("trail_name", "sequence_1").agg(
+        F.count(F.lit(1)).alias("_copies"),
+        F.count_if(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).alias("_usable"),
+        F.count_if(F.col("elevation").isNull()).alias("_no_elevation"),
+        F.min("elevation").alias("_low"),
+        F.max("elevation").alias("_high"),
+    )
+    return per_point.groupBy("trail_name").agg(
+        F.sum("_copies").cast("bigint").alias("points"),
+        F.sum("_usable").cast("bigint").alias("usable_points"),
+        F.count_if(F.col("_copies") > 1).cast("bigint").alias("repeated_point_ids"),
+        F.sum("_no_elevation").cast("bigint").alias("missing_elevations"),
+        F.min("_low").alias("min_elevation"),
+        F.max("_high").alias("max_elevation"),
+    )
