@@ -22,11 +22,14 @@ from pyspark.sql import functions as F
 from lakeprep import workspace
 
 
-def components(links: DataFrame, node: str, via: str, max_rounds: int = 100) -> DataFrame:
+def components(links: DataFrame, node: str, via: str, max_rounds: int = 100, shared_only: bool = False) -> DataFrame:
     """Label each ``node`` with the smallest node of its component.
 
     ``links`` holds (node, via) pairs; two nodes are linked when they share a
     ``via`` value.  NULLs in either column are ignored.  Returns (node, component).
+    With ``shared_only``, vias used by a single node are dropped first (they link
+    nothing), so nodes that share no via are left out and every round handles
+    less data; components of two or more nodes are unchanged.
     Raises if ``max_rounds`` pass without reaching the fixpoint.
     """
     spark = links.sparkSession
@@ -42,6 +45,9 @@ def components(links: DataFrame, node: str, via: str, max_rounds: int = 100) ->
         .distinct(),
         "edges",
     )
+    if shared_only:
+        shared = edges.groupBy("v").agg(F.count(F.lit(1)).alias("_nodes")).where(F.col("_nodes") >= 2)
+        edges = materialize(edges.join(shared.select("v"), "v", "left_semi"), "shared-edges")
     labels = materialize(edges.select("n").distinct().withColumn("label", F.col("n")), "round-0")
     for round_no in range(1, max_rounds + 1):
         via_min = edges.join(labels, "n").groupBy("v").agg(F.min("label").alias("via_label"))

@@ -400,7 +400,7 @@ def shared_ip_gamer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     gamers; each is named by its smallest login.
     """
     links = _parsed(spark, data_dir).select("user_login", "ip_address")
-    labelled = component_sizes(components(links, "user_login", "ip_address"), "user_login")
+    labelled = component_sizes(components(links, "user_login", "ip_address", shared_only=True), "user_login")
     return labelled.where(F.col("component_size") >= 2).select(
         "user_login", F.col("component").alias("group_id"), F.col("component_size").alias("group_size")
     )

@@ -123,3 +123,5 @@ def test_components_match_union_find(spark):
         groups[find(u)].add(u)
     want = {u: (min(g), len(g)) for g in groups.values() for u in g}
     assert got == want
+    shared = {r.u: (r.component, r.component_size) for r in component_sizes(components(df, "u", "a", shared_only=True), "u").collect()}
+    assert shared == {u: v for u, v in want.items() if v[1] >= 2}
