@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import random
 from collections import Counter, defaultdict
+from contextlib import redirect_stdout
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -125,3 +127,23 @@ def test_components_match_union_find(spark):
     assert got == want
     shared = {r.u: (r.component, r.component_size) for r in component_sizes(components(df, "u", "a", shared_only=True), "u").collect()}
     assert shared == {u: v for u, v in want.items() if v[1] >= 2}
+
+
+def test_range_join_without_broadcast_shuffles_on_the_bucket(spark):
+    rows = [(i, i * 50_000, i * 50_000 + 120_000) for i in range(30)]
+    rdf = spark.createDataFrame(rows, "rid int, lo long, hi long")
+    pdf = spark.createDataFrame([(i, i * 37_001) for i in range(60)], "pid int, v long")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = range_join(pdf, rdf, "v", "lo", "hi", broadcast_rows=0)
+        buf = io.StringIO()
+        with redirect_stdout(buf):
+            joined.explain()
+        plan = buf.getvalue()
+        got = Counter((r.pid, r.rid) for r in joined.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    want = Counter((p, r) for p in range(60) for r, lo, hi in rows if lo <= p * 37_001 <= hi)
+    assert got == want
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
