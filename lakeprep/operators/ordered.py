@@ -34,7 +34,8 @@ def neighbour(
 ) -> DataFrame:
     """Add ``prefix + v`` for each value: v of the next row (step 1) or previous row (step -1)
     within the same keys, in ``order`` ascending (NULLs first).  Rows tied in the full
-    order are adjacent in an arbitrary order.
+    order are adjacent in an arbitrary order, so their ``values`` should agree (true
+    when the values are order columns, or when tied rows are copies).
     """
     if step not in (1, -1):
         raise ValueError("step must be 1 or -1")
@@ -60,10 +61,9 @@ def neighbour(
         )
     )
     cols = keys + carry_cols
-    base = sliced.select(*[c for c in sliced.columns])
-    extra = [c for c in base.columns if c not in cols + [PART, SENTINEL]]
-    sentinels = sentinels.select(*cols, *[F.lit(None).cast(base.schema[c].dataType).alias(c) for c in extra], PART, SENTINEL)
-    both = base.unionByName(sentinels)
+    extra = [c for c in sliced.columns if c not in cols + [PART, SENTINEL]]
+    sentinels = sentinels.select(*cols, *[F.lit(None).cast(sliced.schema[c].dataType).alias(c) for c in extra], PART, SENTINEL)
+    both = sliced.unionByName(sentinels)
     # A sentinel sorts after every row of its slice for step 1, before for step -1.
     tie = F.col(SENTINEL).asc() if step == 1 else F.col(SENTINEL).desc()
     w = Window.partitionBy(*keys, PART).orderBy(*[F.col(o).asc_nulls_first() for o in order], tie)
