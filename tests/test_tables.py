@@ -70,3 +70,25 @@ def test_load_history_skips_loaded_files_and_truncate_clears_it(spark):
     loads.truncate_load(spark, "t_raw", "t_hist")
     loads.load_raw_logs(spark, stage, "t_raw", "t_hist", "t_bad")
     assert tables.read(spark, "t_raw").count() == 2
+
+
+def test_load_retried_after_losing_its_history_adds_no_rows(spark):
+    from lakeprep.plans import loads
+
+    root = workspace.table_root(spark)
+    # Made-up stage of two files.
+    stage = spark.createDataFrame(
+        [("f1", 1, '{"a":1}'), ("f2", 1, '{"a":2}'), ("f2", 2, "[broken")],
+        "log_file_name string, log_file_row_id long, raw_log string",
+    )
+    for name, schema in [("t_raw2", loads.RAW_SCHEMA), ("t_hist2", loads.HISTORY_SCHEMA), ("t_bad2", loads.QUARANTINE_SCHEMA)]:
+        tables.create_empty(spark, name, schema, root)
+    loads.load_raw_logs(spark, stage, "t_raw2", "t_hist2", "t_bad2")
+    # A load that stopped before recording its files looks like this: rows written, no history.
+    tables.truncate(spark, "t_hist2", root)
+    loads.load_raw_logs(spark, stage, "t_raw2", "t_hist2", "t_bad2")
+    assert tables.read(spark, "t_raw2").count() == 2
+    assert tables.read(spark, "t_bad2").count() == 1
+    assert tables.read(spark, "t_hist2").count() == 2
+    loads.load_raw_logs(spark, stage, "t_raw2", "t_hist2", "t_bad2", force=True)
+    assert tables.read(spark, "t_raw2").count() == 4
