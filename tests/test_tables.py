@@ -92,3 +92,22 @@ def test_load_retried_after_losing_its_history_adds_no_rows(spark):
     assert tables.read(spark, "t_hist2").count() == 2
     loads.load_raw_logs(spark, stage, "t_raw2", "t_hist2", "t_bad2", force=True)
     assert tables.read(spark, "t_raw2").count() == 4
+
+
+def test_typed_landing_retry_adds_no_rows(spark):
+    from lakeprep.plans import loads
+
+    root = workspace.table_root(spark)
+    # Made-up stage records, one of them an older-feed record with an agent.
+    stage = spark.createDataFrame(
+        [("f1", 1, '{"user_login":"a","datetime_iso8601":"2026-01-05T10:00:00"}'), ("f2", 1, '{"agent":"x","user_login":"b"}')],
+        "log_file_name string, log_file_row_id long, raw_log string",
+    )
+    spark.sql("DROP TABLE IF EXISTS t_land")
+    tables.create_empty(spark, "t_land_files", loads.HISTORY_SCHEMA, root)
+    loads.land_typed_logs(spark, stage, "t_land", "t_land_files")
+    tables.truncate(spark, "t_land_files", root)
+    loads.land_typed_logs(spark, stage, "t_land", "t_land_files")
+    rows = sorted((r.log_file_name, r.user_login) for r in tables.read(spark, "t_land").collect())
+    assert rows == [("f1", "a"), ("f2", "b")]
+    assert {r.load_ltz.microsecond for r in tables.read(spark, "t_land").collect()} == {0}
