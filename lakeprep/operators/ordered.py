@@ -44,9 +44,15 @@ def neighbour(
     order_struct = F.struct(*[F.col(o) for o in order])
     carry_cols = list(dict.fromkeys(order + values))
     carried = F.struct(*[F.col(c) for c in carry_cols])
-    # First row of each slice (for step 1) or last row (for step -1).
+    # First row of each slice (for step 1) or last row (for step -1).  With a single
+    # order column each carried column is picked on its own, which keeps the aggregate
+    # buffers fixed-width (a hash aggregate); a struct of columns needs a sort-based one.
     pick = F.min_by if step == 1 else F.max_by
-    edges = sliced.groupBy(*keys, PART).agg(pick(carried, order_struct).alias("_edge"))
+    if len(order) == 1:
+        picked = [pick(F.col(c), F.col(order[0])).alias(c) for c in carry_cols]
+        edges = sliced.groupBy(*keys, PART).agg(*picked).select(*keys, PART, F.struct(*carry_cols).alias("_edge"))
+    else:
+        edges = sliced.groupBy(*keys, PART).agg(pick(carried, order_struct).alias("_edge"))
     # The slice that should receive the edge: previous (step 1) or next (step -1) slice of the key.
     by_slice = Window.partitionBy(*keys).orderBy(PART)
     target = F.lag(PART).over(by_slice) if step == 1 else F.lead(PART).over(by_slice)

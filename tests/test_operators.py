@@ -147,3 +147,22 @@ def test_range_join_without_broadcast_shuffles_on_the_bucket(spark):
     want = Counter((p, r) for p in range(60) for r, lo, hi in rows if lo <= p * 37_001 <= hi)
     assert got == want
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_neighbour_with_one_order_column_and_ties(spark):
+    rows = _events(seed=5)
+    df = spark.createDataFrame(rows, "k string, t int, id int")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        got = neighbour(df, ["k"], ["t"], ["t"]).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    by_key = defaultdict(list)
+    for k, t, _ in rows:
+        by_key[k].append(t)
+    want = Counter()
+    for k, ts in by_key.items():
+        ts.sort()
+        for j, t in enumerate(ts):
+            want[(k, t, ts[j + 1] if j + 1 < len(ts) else None)] += 1
+    assert Counter((r.k, r.t, r.next_t) for r in got) == want
