@@ -147,8 +147,8 @@ def ip_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     ranges = load(spark, data_dir, "ip_locations").select("start_ip_int", "end_ip_int", "city", "country")
     inverted = ranges.where(F.col("start_ip_int") > F.col("end_ip_int")).withColumn("issue", F.lit("inverted"))
     valid = ranges.where(F.col("start_ip_int") <= F.col("end_ip_int"))
-    # Ties in (start, end) may sit in either order: identical ranges overlap each other either way.
-    order = ["start_ip_int", "end_ip_int"]
+    # Ranges that share a start overlap each other, so ties in the start may sit in any order.
+    order = ["start_ip_int"]
     swept = running_max(valid, [], order, F.col("end_ip_int"), "_max_end_before", exclusive=True)
     swept = neighbour(swept, [], order, ["start_ip_int"], step=1, prefix="_next_")
     overlap = swept.where(
