@@ -137,26 +137,30 @@ def log_locations_range_join(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ip_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranges with inverted bounds, and ranges that share an address with another range.
+def range_issues(ranges: DataFrame, lo: str = "start_ip_int", hi: str = "end_ip_int") -> DataFrame:
+    """Rows of ``ranges`` that are inverted (lo > hi) or share a value with another row.
 
     Overlaps come from one ordered sweep, not a self-join: sorted by start, a range
     overlaps an earlier one when the largest earlier end reaches its start, and a
-    later one when the next start falls within it.
+    later one when the next start falls within it.  Adds ``issue``.
     """
-    ranges = load(spark, data_dir, "ip_locations").select("start_ip_int", "end_ip_int", "city", "country")
-    inverted = ranges.where(F.col("start_ip_int") > F.col("end_ip_int")).withColumn("issue", F.lit("inverted"))
-    valid = ranges.where(F.col("start_ip_int") <= F.col("end_ip_int"))
+    inverted = ranges.where(F.col(lo) > F.col(hi)).withColumn("issue", F.lit("inverted"))
+    valid = ranges.where(F.col(lo) <= F.col(hi))
     # Ranges that share a start overlap each other, so ties in the start may sit in any order.
-    order = ["start_ip_int"]
-    swept = running_max(valid, [], order, F.col("end_ip_int"), "_max_end_before", exclusive=True)
-    swept = neighbour(swept, [], order, ["start_ip_int"], step=1, prefix="_next_")
+    swept = running_max(valid, [], [lo], F.col(hi), "_max_end_before", exclusive=True)
+    swept = neighbour(swept, [], [lo], [lo], step=1, prefix="_next_")
     overlap = swept.where(
-        (F.col("_max_end_before") >= F.col("start_ip_int")) | (F.col("_next_start_ip_int") <= F.col("end_ip_int"))
-    ).select("start_ip_int", "end_ip_int", "city", "country", F.lit("overlap").alias("issue"))
+        (F.col("_max_end_before") >= F.col(lo)) | (F.col(f"_next_{lo}") <= F.col(hi))
+    ).drop("_max_end_before", f"_next_{lo}").withColumn("issue", F.lit("overlap"))
     return inverted.unionByName(overlap)
 
 
+def ip_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location ranges with inverted bounds, and ranges that share an address with another range."""
+    ranges = load(spark, data_dir, "ip_locations").select("start_ip_int", "end_ip_int", "city", "country")
+    return range_issues(ranges)
+
+
 # --- the enhanced table ---------------------------------------------------------
 
 

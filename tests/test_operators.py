@@ -166,3 +166,20 @@ def test_neighbour_with_one_order_column_and_ties(spark):
         for j, t in enumerate(ts):
             want[(k, t, ts[j + 1] if j + 1 < len(ts) else None)] += 1
     assert Counter((r.k, r.t, r.next_t) for r in got) == want
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(ranges=st.lists(st.tuples(st.integers(0, 60), st.integers(-5, 25)), min_size=0, max_size=14))
+def test_range_issues_match_pairwise_check(spark, ranges):
+    from lakeprep.plans.gamelogs import range_issues
+
+    rows = [(i, lo, lo + span) for i, (lo, span) in enumerate(ranges)]
+    df = spark.createDataFrame(rows, "id int, start_ip_int long, end_ip_int long")
+    got = {(r.id, r.issue) for r in range_issues(df).collect()}
+    want = set()
+    for i, lo, hi in rows:
+        if lo > hi:
+            want.add((i, "inverted"))
+        elif any(j != i and a <= b and a <= hi and lo <= b for j, a, b in rows):
+            want.add((i, "overlap"))
+    assert got == want
