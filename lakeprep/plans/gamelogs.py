@@ -336,9 +336,12 @@ def _gamer_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def gamer_play_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per gamer: logins directly followed by a logout, and the minutes they span."""
-    events = _gamer_events(spark, data_dir)
+def login_logout_minutes(events: DataFrame) -> DataFrame:
+    """Per gamer: logins whose next event is a logout, and the minutes they span.
+
+    ``events`` holds distinct (gamer_name, game_event_utc, game_event_name) rows;
+    each gamer's events are ordered by time, then event name.
+    """
     paired = neighbour(
         events, ["gamer_name"], ["game_event_utc", "game_event_name"], ["game_event_utc", "game_event_name"]
     )
@@ -350,9 +353,19 @@ def gamer_play_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def inactivity_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
-    """Sessions per gamer, split where more than ``gap_minutes`` pass between events."""
-    events = _gamer_events(spark, data_dir)
+def gamer_play_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per gamer: logins directly followed by a logout, and the minutes they span."""
+    return login_logout_minutes(_gamer_events(spark, data_dir))
+
+
+def sessions_by_gap(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Split each gamer's events into sessions wherever more than ``gap_minutes`` pass.
+
+    ``events`` holds distinct (gamer_name, game_event_utc, game_event_name) rows.
+    A session starts at a gamer's first event and at every event more than the gap
+    (exact elapsed time) after the previous one; returns gamer_name, session_start,
+    session_end and events.
+    """
     order = ["game_event_utc", "game_event_name"]
     with_prev = neighbour(events, ["gamer_name"], order, ["game_event_utc"], step=-1, prefix="prev_")
     gap = elapsed_micros("prev_game_event_utc", "game_event_utc")
@@ -365,6 +378,11 @@ def inactivity_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 3
     )
 
 
+def inactivity_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Sessions per gamer, split where more than ``gap_minutes`` pass between events."""
+    return sessions_by_gap(_gamer_events(spark, data_dir), gap_minutes)
+
+
 def approx_distinct_gamers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog estimate (1% relative error) of distinct gamers per country."""
     return enhanced_table(spark, data_dir).groupBy("country").agg(
