@@ -58,11 +58,14 @@ def range_join(
 
 
 def range_join_unbucketed(
-    points: DataFrame, ranges: DataFrame, value: str, lo: str, hi: str
+    points: DataFrame, ranges: DataFrame, value: str, lo: str, hi: str, max_rows: int = 10_000
 ) -> DataFrame:
-    """The same lookup as a plain theta join, for small ranges and for checking ``range_join``.
+    """The same lookup as a plain theta join, for checking ``range_join`` on small ranges.
 
-    Spark runs it as a broadcast nested loop, so ``ranges`` must be small.
+    Spark runs it as a broadcast nested loop (every point against every range), so
+    it refuses ranges with more than ``max_rows`` rows; use ``range_join`` instead.
     """
+    if not fits(ranges, max_rows):
+        raise ValueError(f"more than {max_rows} ranges: use range_join")
     cond = (points[value] >= ranges[lo]) & (points[value] <= ranges[hi])
     return points.join(F.broadcast(ranges), cond, "inner")
