@@ -55,6 +55,12 @@ def set_property(spark: SparkSession, name: str, key: str, value: str) -> None:
     spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{key}' = '{value}')")
 
 
+def unset_property(spark: SparkSession, name: str, key: str) -> None:
+    """Remove the table property ``key`` if the table and the property exist."""
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} UNSET TBLPROPERTIES IF EXISTS ('{key}')")
+
+
 def get_property(spark: SparkSession, name: str, key: str) -> str | None:
     """The table property ``key``, or None when the table or the property is absent."""
     if not spark.catalog.tableExists(name):

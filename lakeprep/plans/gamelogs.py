@@ -182,6 +182,8 @@ def logs_enhanced(spark: SparkSession, data_dir: str) -> DataFrame:
     fingerprint of the input files it was built from.
     """
     stamp = _source_fingerprint(spark, data_dir)
+    # Drop the old fingerprint first: if the rewrite stops half-way, no reader trusts the table.
+    tables.unset_property(spark, ENHANCED_TABLE, _SOURCE_PROPERTY)
     tables.create_or_replace(spark, enhanced_rows(spark, data_dir), ENHANCED_TABLE, workspace.table_root(spark))
     tables.set_property(spark, ENHANCED_TABLE, _SOURCE_PROPERTY, stamp)
     return tables.read(spark, ENHANCED_TABLE)

@@ -111,3 +111,13 @@ def test_typed_landing_retry_adds_no_rows(spark):
     rows = sorted((r.log_file_name, r.user_login) for r in tables.read(spark, "t_land").collect())
     assert rows == [("f1", "a"), ("f2", "b")]
     assert {r.load_ltz.microsecond for r in tables.read(spark, "t_land").collect()} == {0}
+
+
+def test_enhanced_table_is_rebuilt_when_inputs_change(spark, data_root):
+    from lakeprep.plans import gamelogs
+
+    small = gamelogs.enhanced_table(spark, f"{data_root}/sf0.001").count()
+    assert gamelogs.enhanced_table(spark, f"{data_root}/sf0.001").count() == small
+    odd = gamelogs.enhanced_table(spark, f"{data_root}/odd").count()
+    assert odd != small
+    assert gamelogs.enhanced_table(spark, f"{data_root}/sf0.001").count() == small
