@@ -147,31 +147,3 @@ def delete_where(spark: SparkSession, name: str, predicate: Column, root: str) -
 def snapshot(spark: SparkSession, source_name: str, backup_name: str, root: str) -> DataFrame:
     """Copy a table into an independent backup table (a distributed copy of its rows)."""
     return create_or_replace(spark, read(spark, source_name), backup_name, root)
-
-
-def load_new_files(
-    spark: SparkSession,
-    records: DataFrame,
-    file_col: str,
-    name: str,
-    history_name: str,
-    extra: Mapping[str, Column] | None = None,
-    force: bool = False,
-) -> None:
-    """Append the records of files not loaded before, and record those files.
-
-    ``history_name`` holds one row per loaded file (``file_name``).  With ``force``
-    every file is loaded again (duplicating rows), as a forced reload does.
-    ``extra`` adds columns (for example a load number) to the appended rows.
-    """
-    loaded = read(spark, history_name).select(F.col("file_name").alias(file_col))
-    todo = records if force else records.join(loaded, [file_col], "left_anti")
-    for col_name, expr in (extra or {}).items():
-        todo = todo.withColumn(col_name, expr)
-    todo = todo.cache()
-    try:
-        append(spark, todo, name)
-        files = todo.select(F.col(file_col).alias("file_name")).distinct()
-        append(spark, files.join(read(spark, history_name).select("file_name"), ["file_name"], "left_anti"), history_name)
-    finally:
-        todo.unpersist()

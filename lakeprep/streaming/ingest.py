@@ -8,8 +8,6 @@ batch or streaming, see only committed files.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -101,8 +99,3 @@ def run_pending(queries: list[StreamingQuery]) -> None:
 def landed_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The landing table read as a stream of its committed rows (all landing columns)."""
     return spark.readStream.schema(LANDING_SCHEMA).option("maxFileAge", MAX_FILE_AGE).parquet(landing_dir)
-
-
-def relative_name(path: str, root: str) -> str:
-    """``path`` relative to ``root`` (both as Hadoop paths)."""
-    return re.sub(r"^.*?" + re.escape(re.sub(r"^file:", "", root.rstrip("/"))) + "/", "", path)
