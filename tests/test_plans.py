@@ -41,3 +41,10 @@ def test_sql_enrichment_inlines_functions_into_an_equi_join(spark, data_root):
     for forbidden in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert forbidden not in plan
     assert "BroadcastHashJoin" in plan or "SortMergeJoin" in plan
+
+
+def test_dedup_and_slice_edges_avoid_sort_based_aggregates(spark, data_root):
+    plan = _plan(gamelogs.enhanced_rows(spark, f"{data_root}/sf0.001"))
+    assert "SortAggregate" not in plan
+    plan = _plan(gamelogs.session_lengths(spark, f"{data_root}/sf0.001"))
+    assert "SortAggregate" not in plan and "HashAggregate" in plan
