@@ -385,6 +385,37 @@ def inactivity_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 3
     return sessions_by_gap(_gamer_events(spark, data_dir), gap_minutes)
 
 
+def gamer_country_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive events of a gamer placed in different countries, with the minutes between.
+
+    An event is (gamer_name, game_event_utc, game_event_name); its country is used
+    only when all its enriched rows agree on one (an address in overlapping ranges
+    of two countries has no single place and is skipped).  Each gamer's placed
+    events are ordered by time, then event name; every pair of consecutive events
+    whose countries differ is a row: gamer_name, from_utc, from_country, to_utc,
+    to_country and minutes_between (minute boundaries crossed).  Short gaps between
+    far-apart countries flag shared accounts or proxies.
+    """
+    placed = (
+        enhanced_table(spark, data_dir)
+        .where(F.col("gamer_name").isNotNull())
+        .groupBy("gamer_name", "game_event_utc", "game_event_name")
+        .agg(F.countDistinct("country").alias("_countries"), F.min("country").alias("country"))
+        .where(F.col("_countries") == 1)
+        .drop("_countries")
+    )
+    order = ["game_event_utc", "game_event_name"]
+    paired = neighbour(placed, ["gamer_name"], order, ["game_event_utc", "country"])
+    return paired.where(F.col("next_country") != F.col("country")).select(
+        "gamer_name",
+        F.col("game_event_utc").alias("from_utc"),
+        F.col("country").alias("from_country"),
+        F.col("next_game_event_utc").alias("to_utc"),
+        F.col("next_country").alias("to_country"),
+        minutes_crossed("game_event_utc", "next_game_event_utc").alias("minutes_between"),
+    )
+
+
 def approx_distinct_gamers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog estimate (1% relative error) of distinct gamers per country."""
     return enhanced_table(spark, data_dir).groupBy("country").agg(
