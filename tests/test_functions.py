@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lakeprep.functions import geo, ip, text, times
@@ -152,3 +154,35 @@ def test_shapes_of_every_geometry_type(spark):
     assert round(rows[2].len, 2) == round(2 * 111195.08, 2)
     assert rows[3].len is None and rows[3].nn == 2.0
     assert rows[4].len is None and rows[4].w is None
+
+
+def _python_ipv4(text):
+    if text is None:
+        return None
+    parts = text.split(".")
+    if len(parts) != 4 or not all(1 <= len(p) <= 3 and p.isascii() and p.isdigit() for p in parts):
+        return None
+    octets = [int(p) for p in parts]
+    if any(o > 255 for o in octets):
+        return None
+    return octets[0] * 16777216 + octets[1] * 65536 + octets[2] * 256 + octets[3]
+
+
+def test_ipv4_column_sql_and_python_agree(spark):
+    octet = st.one_of(st.integers(0, 300).map(str), st.sampled_from(["00", "007", "0255", "", " 1", "1a", "٣"]))
+    address = st.one_of(
+        st.lists(octet, min_size=3, max_size=5).map(".".join),
+        st.text(alphabet="0123456789.: ", max_size=16),
+    )
+    ip.register_sql_functions(spark)
+
+    @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(values=st.lists(address, min_size=1, max_size=40))
+    def check(values):
+        df = spark.createDataFrame([(v,) for v in values], "a string")
+        df.createOrReplaceTempView("made_up_addresses")
+        column = [r.v for r in df.select(ip.ipv4_to_int("a").alias("v")).collect()]
+        sql = [r.v for r in spark.sql("SELECT ip_to_int(a) AS v FROM made_up_addresses").collect()]
+        assert column == sql == [_python_ipv4(v) for v in values]
+
+    check()
