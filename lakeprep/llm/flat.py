@@ -82,3 +82,57 @@ class WordIds:
         ends = np.asarray(lists.offsets)
         text_ends = np.concatenate([[0], np.cumsum(per_text)])
         return np.asarray(lists.flatten()), np.diff(ends[text_ends]).astype(np.int64)
+
+
+#: Lower-cases A-Z and maps each byte to whether it belongs to a word: ASCII letters and digits, and all beyond ASCII.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+IN_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+BASE = np.uint64(0x9E3779B97F4A7C15)
+BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+_powers: dict[int, np.ndarray] = {}
+
+
+def mix(hashes: np.ndarray) -> np.ndarray:
+    """Spread every bit of 64-bit values over all others."""
+    hashes = (hashes ^ (hashes >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    hashes = (hashes ^ (hashes >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return hashes ^ (hashes >> np.uint64(31))
+
+
+def powers(base: np.uint64, size: int) -> np.ndarray:
+    """``base ** k`` modulo 2**64 for k below ``size``."""
+    known = _powers.get(int(base))
+    if known is None or len(known) < size:
+        known = np.full(max(size, SLICE_BYTES + 1), base, np.uint64)
+        known[0] = 1
+        np.multiply.accumulate(known, out=known)
+        if len(known) <= 4 * SLICE_BYTES:
+            _powers[int(base)] = known
+    return known
+
+
+class SpanHashes:
+    """64-bit hashes of any spans of a byte array, from one pass over it: equal spans have equal hashes."""
+
+    def __init__(self, flat: np.ndarray):
+        value = mix(np.arange(1, 257, dtype=np.uint64))
+        self.sums = np.zeros(len(flat) + 1, np.uint64)
+        np.cumsum(value[flat] * powers(BASE, len(flat) + 1)[: len(flat)], out=self.sums[1:])
+        self.inverse = powers(BASE_INVERSE, len(flat) + 1)
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
+
+
+def word_spans(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each word in the bytes of several texts, and how many words each text has."""
+    inside = np.zeros(len(flat) + 2, bool)
+    inside[1:-1] = IN_WORD[flat]
+    begins = inside[1:] & ~inside[:-1]
+    begins[offsets] |= inside[offsets + 1]
+    starts = np.flatnonzero(begins[:-1])
+    stops = ~inside[1:] & inside[:-1]
+    stops[offsets] |= inside[offsets]
+    ends = np.flatnonzero(stops)
+    return starts, ends, np.diff(np.searchsorted(starts, offsets))

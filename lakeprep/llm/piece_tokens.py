@@ -197,24 +197,26 @@ def _replaced(lists: pa.Array, mask: pa.Array, own: list[list[str]]) -> pa.Array
     return both.take(pa.array(np.where(chosen, len(lists) + np.cumsum(chosen) - 1, np.arange(len(lists)))))
 
 
-def _encode(batches: Iterator[pa.RecordBatch], proto: bytes) -> Iterator[pa.RecordBatch]:
+def _encode(batches: Iterator[pa.RecordBatch], proto: bytes, decode: bool) -> Iterator[pa.RecordBatch]:
     processor, known = _model(proto)
     for batch in slices(batches):
         ids, counts = known.ids(*_words(batch.column("text")))
         ends = np.concatenate([[0], np.cumsum(counts)])
-        plain = ids.tolist()
-        decoded = [processor.decode(plain[a:b]) if b > a else "" for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+        decoded = [None] * batch.num_rows
+        if decode:
+            plain = ids.tolist()
+            decoded = [processor.decode(plain[a:b]) if b > a else "" for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids)), pa.array(decoded, pa.string())],
             ["doc_id", "ids", "decoded"],
         )
 
 
-def encode_decode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, ids, decoded): each text's piece ids, and the text that they decode to.
+def encode_decode(docs: DataFrame, model: bytes, decode: bool = True, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(doc_id, ids, decoded): each text's piece ids, and the text that they decode to (null without ``decode``).
 
     ``model`` is the content of a SentencePiece BPE model file with byte fallback.
     """
     return id_and_text(docs, id_col, text_col).mapInArrow(
-        lambda batches: _encode(batches, model), "doc_id long, ids array<int>, decoded string"
+        lambda batches: _encode(batches, model, decode), "doc_id long, ids array<int>, decoded string"
     )

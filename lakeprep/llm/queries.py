@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep import workspace
-from lakeprep.llm import licenses, piece_tokens, shards, simhash, token_files, url_rules
+from lakeprep.llm import decontamination, licenses, piece_tokens, repeats, shards, simhash, token_files, toxicity, url_rules, weighted_sampling
 from lakeprep.sources.tables import load
 
 
@@ -41,6 +41,11 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def weighted_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint all documents, and compare each with an edited copy and with the next document."""
+    return weighted_sampling.compare_with_next(load(spark, data_dir, "documents"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put all documents into 16 shards of near equal size; ``slot`` is a row's place in its shard."""
     return shards.assign(load(spark, data_dir, "documents"), n_shards=16).select(
@@ -55,6 +60,27 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_rules.judge(load(spark, data_dir, "pages"), load(spark, data_dir, "labels"), rules)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all bytes of documents that a string of 400 bytes covers which starts elsewhere too."""
+    removed = repeats.remove_repeats(load(spark, data_dir, "documents"), length=400)
+    return removed.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents for toxicity; a fifth of the labelled ones is held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    documents = load(spark, data_dir, "documents")
+    field = toxicity.train(documents, load(spark, data_dir, "labels").where(~held_out))
+    scored = toxicity.score(documents, field)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find license names and notices in all documents."""
     return licenses.scan(load(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find copies of benchmark items, whole or edited, in all documents."""
+    found = decontamination.find_leaks(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "item_id", "score", "first_word", "last_word")
