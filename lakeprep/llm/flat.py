@@ -55,7 +55,7 @@ class WordIds:
     The memory is emptied when it holds ``max_words``, which costs time only.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], max_words: int = 1_000_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], max_words: int = 400_000):
         self.encode, self.max_words = encode, max_words
         self._clear()
 
