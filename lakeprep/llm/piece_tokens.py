@@ -50,7 +50,7 @@ class PieceMerger:
         pairs = {
             ids[p[:k]] * size + ids[p[k:]]: rank[i] for p, i in ids.items() for k in range(1, len(p)) if p[:k] in ids and p[k:] in ids
         }
-        self.bits = 22
+        self.bits = 21
         self.keys, self.ranks = np.full(1 << self.bits, -1, np.int64), np.full(1 << self.bits, NONE, np.int64)
         late = {}
         for key, r in pairs.items():
