@@ -144,7 +144,7 @@ def _marginals(emit: np.ndarray, change: np.ndarray, valid: np.ndarray) -> tuple
     return own, pair[valid.T].sum(axis=0)
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = 5_000, id_col: str = "doc_id", text_col: str = "text") -> Field:
+def train(docs: DataFrame, labels: DataFrame, sample: int = 4_000, id_col: str = "doc_id", text_col: str = "text") -> Field:
     """Fit a field to ``sample`` labelled documents, or all if there are fewer, chosen by a hash of their id.
 
     ``labels`` has doc_id and toxic (0 or 1); rows without either are passed over.
