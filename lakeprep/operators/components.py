@@ -16,13 +16,15 @@ round before is removed once the next one is written.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep import workspace
 
 
-def components(links: DataFrame, node: str, via: str, max_rounds: int = 100, shared_only: bool = False) -> DataFrame:
+def components(links: DataFrame, node: str, via: str, shared_only: bool = False) -> DataFrame:
     """Label each ``node`` with the smallest node of its component.
 
     ``links`` holds (node, via) pairs; two nodes are linked when they share a
@@ -30,7 +32,7 @@ def components(links: DataFrame, node: str, via: str, max_rounds: int = 100, sha
     With ``shared_only``, vias used by a single node are dropped first (they link
     nothing), so nodes that share no via are left out and every round handles
     less data; components of two or more nodes are unchanged.
-    Raises if ``max_rounds`` pass without reaching the fixpoint.
+    Labels only ever decrease, so the rounds end.
     """
     spark = links.sparkSession
     base = workspace.run_dir(spark, "components")
@@ -49,7 +51,7 @@ def components(links: DataFrame, node: str, via: str, max_rounds: int = 100, sha
         shared = edges.groupBy("v").agg(F.count(F.lit(1)).alias("_nodes")).where(F.col("_nodes") >= 2)
         edges = materialize(edges.join(shared.select("v"), "v", "left_semi"), "shared-edges")
     labels = materialize(edges.select("n").distinct().withColumn("label", F.col("n")), "round-0")
-    for round_no in range(1, max_rounds + 1):
+    for round_no in itertools.count(1):
         via_min = edges.join(labels, "n").groupBy("v").agg(F.min("label").alias("via_label"))
         offered = edges.join(via_min, "v").groupBy("n").agg(F.min("via_label").alias("offered"))
         lowered = labels.join(offered, "n", "left").select(
@@ -68,7 +70,6 @@ def components(links: DataFrame, node: str, via: str, max_rounds: int = 100, sha
         labels = jumped
         if done:
             return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def component_sizes(labelled: DataFrame, node: str) -> DataFrame:

@@ -6,6 +6,10 @@ on (keys, order) instead: Spark samples the data and cuts it into ranges of equa
 size, so a hot key is spread over many partitions.  Work is done per
 (key, partition) slice, and the few rows that cross slice borders are carried
 over with small "sentinel" rows rather than by a join with the big side.
+
+The ranges come from a sample, so planning them twice may cut the data in two
+ways.  The sliced rows are therefore written once to the shared folder, and
+everything that needs slices reads them from there.
 """
 
 from __future__ import annotations
@@ -15,13 +19,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeprep import workspace
+
 PART = "_slice"
 SENTINEL = "_sentinel"
 
 
 def _sliced(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     ranged = df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys], *[F.col(o).asc_nulls_first() for o in order])
-    return ranged.withColumn(PART, F.spark_partition_id()).withColumn(SENTINEL, F.lit(False))
+    path = workspace.run_dir(df.sparkSession, "slices")
+    ranged.withColumn(PART, F.spark_partition_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path).withColumn(SENTINEL, F.lit(False))
 
 
 def neighbour(

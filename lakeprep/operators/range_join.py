@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.functions.ip import DEFAULT_BUCKET_WIDTH
-from lakeprep.operators.lookup import DEFAULT_BROADCAST_ROWS, fits
 
 BUCKET = "_bucket"
 
@@ -35,18 +34,15 @@ def range_join(
     hi: str,
     width: int = DEFAULT_BUCKET_WIDTH,
     how: str = "inner",
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Join each point to every range with ``lo <= value <= hi`` (bounds included).
 
     ``how`` is ``inner`` or ``left`` (points without a range keep NULL range columns).
-    The bucketed ranges are broadcast when their row count is proven small; otherwise
-    both sides shuffle on the bucket and adaptive execution splits skewed buckets.
+    Spark picks the join by the sizes of both sides; when it shuffles them on the bucket,
+    adaptive execution splits skewed buckets.
     Column names of the two inputs must not clash.
     """
     exploded = bucketed_ranges(ranges, lo, hi, width)
-    if fits(exploded, broadcast_rows):
-        exploded = F.broadcast(exploded)
     w = F.lit(width).cast("bigint")
     keyed = points.withColumn(BUCKET, F.floor(F.col(value) / w).cast("bigint"))
     cond = (
@@ -55,17 +51,3 @@ def range_join(
         & (keyed[value] <= exploded[hi])
     )
     return keyed.join(exploded, cond, how).drop(keyed[BUCKET]).drop(exploded[BUCKET])
-
-
-def range_join_unbucketed(
-    points: DataFrame, ranges: DataFrame, value: str, lo: str, hi: str, max_rows: int = 10_000
-) -> DataFrame:
-    """The same lookup as a plain theta join, for checking ``range_join`` on small ranges.
-
-    Spark runs it as a broadcast nested loop (every point against every range), so
-    it refuses ranges with more than ``max_rows`` rows; use ``range_join`` instead.
-    """
-    if not fits(ranges, max_rows):
-        raise ValueError(f"more than {max_rows} ranges: use range_join")
-    cond = (points[value] >= ranges[lo]) & (points[value] <= ranges[hi])
-    return points.join(F.broadcast(ranges), cond, "inner")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from lakeprep.functions.ip import DEFAULT_BUCKET_WIDTH, ipv4_to_int
 from lakeprep.functions.times import utc_to_local
-from lakeprep.operators.lookup import maybe_broadcast
 from lakeprep.operators.range_join import range_join
 
 ENHANCED_COLUMNS = [
@@ -77,7 +76,7 @@ def enrich(
     local = placed.withColumn("game_event_ltz", utc_to_local("game_event_utc", "timezone")).withColumn(
         "_hour", F.hour("game_event_ltz")
     )
-    labels = maybe_broadcast(hour_labels.select(F.col("hour").alias("_hour"), "tod_name"))
+    labels = hour_labels.select(F.col("hour").alias("_hour"), "tod_name")
     labelled = local.join(labels, "_hour")
     extra = list(keep) + (["_range_lo", "_range_hi"] if keep_range else [])
     return labelled.select(

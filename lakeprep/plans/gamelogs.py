@@ -18,7 +18,6 @@ from lakeprep.functions.ip import DEFAULT_BUCKET_WIDTH, ip_bucket, ipv4_to_int,
 from lakeprep.functions.times import elapsed_micros, minutes_crossed, timestamp_text, utc_to_local
 from lakeprep.operators import tables
 from lakeprep.operators.components import component_sizes, components
-from lakeprep.operators.lookup import fits
 from lakeprep.operators.ordered import neighbour, running_max
 from lakeprep.operators.range_join import range_join
 from lakeprep.plans.enrich import enrich
@@ -464,7 +463,7 @@ def shared_ip_gamer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 # The enrichment in Spark SQL.  Ranges are repeated for every 65,536-wide bucket
 # they touch, so the join is an equality on the bucket plus the bounds check.
 ENRICH_IN_SPARK_SQL = """
-SELECT {hint} p.ip_address, p.user_login AS gamer_name, p.user_event AS game_event_name,
+SELECT p.ip_address, p.user_login AS gamer_name, p.user_event AS game_event_name,
        p.datetime_iso8601 AS game_event_utc, l.city, l.region, l.country, l.timezone AS gamer_ltz_name,
        convert_timezone('UTC', l.timezone, p.datetime_iso8601) AS game_event_ltz,
        dayname(convert_timezone('UTC', l.timezone, p.datetime_iso8601)) AS dow_name,
@@ -486,8 +485,7 @@ def logs_enhanced_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enrichment written in Spark SQL with the ``ip_to_int`` and ``ip_join_key`` SQL functions.
 
     The functions are SQL expressions that the analyzer inlines, so the plan is the
-    same kind of JVM-only equi-join as ``logs_enhanced``; lookups are broadcast only
-    when their row counts are proven small.
+    same kind of JVM-only equi-join as ``logs_enhanced``.
     """
     register_sql_functions(spark)
     suffix = uuid.uuid4().hex[:8]
@@ -497,6 +495,4 @@ def logs_enhanced_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = load(spark, data_dir, "hour_labels")
     locations.createOrReplaceTempView(names["locations"])
     labels.createOrReplaceTempView(names["labels"])
-    small = [alias for alias, df in (("l", locations), ("h", labels)) if fits(df)]
-    hint = f"/*+ BROADCAST({', '.join(small)}) */" if small else ""
-    return spark.sql(ENRICH_IN_SPARK_SQL.format(hint=hint, **names))
+    return spark.sql(ENRICH_IN_SPARK_SQL.format(**names))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeprep.operators.components import component_sizes, components
 from lakeprep.operators.ordered import neighbour, running_max
-from lakeprep.operators.range_join import range_join, range_join_unbucketed
+from lakeprep.operators.range_join import range_join
 
 ranges_strategy = st.lists(
     st.tuples(st.integers(-200_000, 400_000), st.integers(0, 250_000)), min_size=0, max_size=12
@@ -32,8 +32,6 @@ def test_range_join_equals_brute_force(spark, ranges, points, inverted):
     got = Counter((r.pid, r.rid) for r in range_join(pdf, rdf, "v", "lo", "hi", width=65536).collect())
     want = Counter((p, r) for p, v in enumerate(points) for r, lo, hi in rows if v is not None and lo <= v <= hi)
     assert got == want
-    plain = Counter((r.pid, r.rid) for r in range_join_unbucketed(pdf, rdf, "v", "lo", "hi").collect())
-    assert plain == want
 
 
 def test_range_join_left_keeps_unmatched_points(spark):
@@ -136,7 +134,7 @@ def test_range_join_without_broadcast_shuffles_on_the_bucket(spark):
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        joined = range_join(pdf, rdf, "v", "lo", "hi", broadcast_rows=0)
+        joined = range_join(pdf, rdf, "v", "lo", "hi")
         buf = io.StringIO()
         with redirect_stdout(buf):
             joined.explain()
@@ -183,3 +181,24 @@ def test_range_issues_match_pairwise_check(spark, ranges):
         elif any(j != i and a <= b and a <= hi and lo <= b for j, a, b in rows):
             want.add((i, "overlap"))
     assert got == want
+
+
+def test_slices_agree_when_ranges_are_sampled_thinly(spark):
+    """20,000 disjoint ranges with more columns than one branch needs, and samples of one row a partition."""
+    from lakeprep.plans.gamelogs import range_issues
+
+    settings_now = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16", "spark.sql.execution.rangeExchange.sampleSizePerPartition": "1"}
+    before = {k: spark.conf.get(k) for k in settings_now}
+    try:
+        for k, v in settings_now.items():
+            spark.conf.set(k, v)
+        n = 20_000
+        ranges = spark.range(n).selectExpr("id * 10 AS start_ip_int", "id * 10 + 5 AS end_ip_int", "'c' AS city", "'x' AS country")
+        assert range_issues(ranges).count() == 0
+        followed = neighbour(ranges, ["country"], ["start_ip_int"], ["start_ip_int"])
+        assert followed.where("next_start_ip_int = start_ip_int + 10").count() == n - 1
+        highest = running_max(ranges, ["country"], ["start_ip_int"], F.col("end_ip_int"), "highest")
+        assert highest.where("highest = end_ip_int").count() == n
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

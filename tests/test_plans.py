@@ -30,10 +30,9 @@ def test_scans_read_only_needed_columns_and_push_filters(spark, data_root):
 
 
 def test_ordered_operators_do_not_partition_by_key_alone(spark, data_root):
-    plan = _plan(gamelogs.session_lengths(spark, f"{data_root}/sf0.001"))
-    assert "rangepartitioning" in plan.lower()
-    plan = _plan(trails.trail_wkt_lengths(spark, f"{data_root}/sf0.001"))
-    assert "rangepartitioning" in plan.lower()
+    for df in (gamelogs.session_lengths(spark, f"{data_root}/sf0.001"), trails.trail_wkt_lengths(spark, f"{data_root}/sf0.001")):
+        windows = [line for line in _plan(df).splitlines() if "windowspecdefinition" in line and "_slice" not in line.split("windowspecdefinition")[1]]
+        assert not windows
 
 
 def test_sql_enrichment_inlines_functions_into_an_equi_join(spark, data_root):
