@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # One octet: 0 to 255 written with one to three ASCII digits (leading zeros allowed).
 OCTET_PATTERN = r"(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 # A dotted IPv4 address: four octets, nothing before or after.
-IPV4_PATTERN = rf"^{OCTET_PATTERN}\.{OCTET_PATTERN}\.{OCTET_PATTERN}\.{OCTET_PATTERN}$"
+IPV4_PATTERN = rf"^{OCTET_PATTERN}\.{OCTET_PATTERN}\.{OCTET_PATTERN}\.{OCTET_PATTERN}\z"
 
 # Width of the buckets used to turn a range lookup into an equi-join.
 DEFAULT_BUCKET_WIDTH = 65536

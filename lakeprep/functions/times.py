@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # 'YYYY-MM-DD HH:MM:SS' with a space or 'T', then an optional '.' and 1 to 6 digits.
-EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -57,8 +57,3 @@ def elapsed_micros(start: Column | str, end: Column | str) -> Column:
 def timestamp_text(ts: Column | str) -> Column:
     """'YYYY-MM-DD HH:MM:SS' plus '.fraction' without trailing zeros when non-zero."""
     return _col(ts).cast("string")
-
-
-def load_time(at: Column | None = None) -> Column:
-    """A load's timestamp in whole seconds: ``at`` if given, else the query start time."""
-    return F.date_trunc("second", at if at is not None else F.current_timestamp())

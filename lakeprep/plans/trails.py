@@ -7,12 +7,13 @@ feed stores longitude in ``latitude`` and latitude in ``longitude``) and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.functions.geo import Shape, coordinate, decimal_text, haversine_m
 from lakeprep.operators.ordered import neighbour
 from lakeprep.sources.feeds import read_text_files
+from lakeprep.sources.logs import framed_json, is_whole
 from lakeprep.sources.tables import load
 
 BOUNDS = ["min_eastwest", "max_eastwest", "min_northsouth", "max_northsouth"]
@@ -115,8 +116,8 @@ def trail_wkt_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_documents(documents: DataFrame) -> DataFrame:
     """(file_name, document text) rows as (file_name, v VARIANT); text that is not JSON is left out."""
-    parsed = documents.select("file_name", F.try_parse_json("document").alias("v"))
-    return parsed.where(F.col("v").isNotNull())
+    framed = documents.select("file_name", framed_json("document").alias("_framed")).where(is_whole(F.col("_framed")))
+    return framed.select("file_name", F.try_variant_get("_framed", "$[0]", "variant").alias("v"))
 
 
 def documents_from_files(spark: SparkSession, root: str) -> DataFrame:
@@ -208,8 +209,14 @@ def trails_bounding_polygon(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("max_northsouth").alias("north"),
     )
 
+    def plain(c: str) -> Column:
+        """The number in decimal digits; a double's own text has an exponent for small values."""
+        text = F.col(c).cast("string")
+        digits = F.regexp_replace(F.col(c).cast("decimal(38,20)").cast("string"), r"\.?0+\z", "")
+        return F.when(F.contains(text, F.lit("E")), digits).otherwise(text)
+
     def corner(x: str, y: str):
-        return [F.col(x).cast("string"), F.lit(" "), F.col(y).cast("string")]
+        return [plain(x), F.lit(" "), plain(y)]
 
     ring = [
         *corner("west", "north"), F.lit(", "),

@@ -21,8 +21,9 @@ KEYS = [FILE, ROW]
 # JSON keys of a log record, read by exact, case-sensitive name.
 FIELDS = ["datetime_iso8601", "ip_address", "user_event", "user_login", "agent"]
 
-# Any JSON value that starts with '{' is an object (JSON allows these four blanks before it).
-_OBJECT_START = r"^[ \t\r\n]*\{"
+# A JSON value from '{' to '}' is an object (JSON allows these four blanks around it).
+_OBJECT = r"\A[ \t\r\n]*\{(?s:.*)\}[ \t\r\n]*\z"
+_END = "end of record"
 
 RECORD_SCHEMA = StructType(
     [
@@ -34,20 +35,34 @@ RECORD_SCHEMA = StructType(
 )
 
 
-def parsed_json(raw: Column | str) -> Column:
-    """The record text as a VARIANT, or NULL when it is not valid JSON."""
-    return F.try_parse_json(F.col(raw) if isinstance(raw, str) else raw)
+def framed_json(raw: Column | str) -> Column:
+    """The text parsed as the first of two array elements, or NULL when that is not valid JSON.
+
+    Spark's parser stops at the end of the first value and ignores what follows.  The
+    second element, a known text, shows that the first one was all there was.
+    """
+    raw = F.col(raw) if isinstance(raw, str) else raw
+    return F.try_parse_json(F.concat(F.lit("["), raw, F.lit(f',"{_END}"]')))
+
+
+def is_whole(framed: Column) -> Column:
+    """True when the framed text was one JSON value with nothing after it."""
+    end = F.try_variant_get(framed, "$[1]", "string") == _END
+    return F.coalesce(end & F.try_variant_get(framed, "$[2]", "variant").isNull(), F.lit(False))
 
 
 def is_object(raw: Column | str) -> Column:
-    """True when the text is a valid JSON object (not an array, scalar or broken text)."""
+    """True when the text is one valid JSON object (not an array, a scalar or broken text).
+
+    Text after the object makes a record invalid, and so does a repeated key.
+    """
     raw = F.col(raw) if isinstance(raw, str) else raw
-    return raw.rlike(_OBJECT_START) & parsed_json(raw).isNotNull()
+    return raw.rlike(_OBJECT) & is_whole(framed_json(raw))
 
 
-def field(v: Column, key: str) -> Column:
-    """A top-level key as text exactly as written; JSON null or a missing key give NULL."""
-    return F.try_variant_get(v, f"$['{key}']", "string")
+def field(framed: Column, key: str) -> Column:
+    """A top-level key of a framed record as text exactly as written; JSON null or a missing key give NULL."""
+    return F.try_variant_get(framed, f"$[0]['{key}']", "string")
 
 
 def stage_records(records: DataFrame) -> DataFrame:
@@ -70,10 +85,9 @@ def typed_records(staged: DataFrame) -> DataFrame:
     (TIMESTAMP_NTZ), ip_address, user_event, user_login, agent.  The JSON text is
     parsed once per row and not carried further.
     """
-    v = F.try_parse_json(F.col("raw_log"))
-    valid = F.col("raw_log").rlike(_OBJECT_START) & v.isNotNull()
+    v = framed_json("raw_log")
     modified = F.col("file_last_modified") if "file_last_modified" in staged.columns else F.lit(None).cast("timestamp")
-    out = staged.where(valid).select(
+    out = staged.where(is_object("raw_log")).select(
         F.col(FILE),
         F.col(ROW),
         modified.alias("file_last_modified"),

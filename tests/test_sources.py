@@ -121,3 +121,21 @@ def test_product_line_cleaning_matches_plain_python(spark, body):
     df = spark.createDataFrame([("feeds/product_line/x.txt", body)], "file_path string, body string")
     got = [tuple(r) for r in catalog.product_line_from_feed(df).collect()]
     assert got == _python_product_line(body)
+
+
+def test_text_after_a_value_makes_it_invalid(spark):
+    """Deliberately broken records, times and addresses."""
+    from pyspark.sql import functions as F
+
+    from lakeprep.functions.ip import ipv4_to_int, register_sql_functions
+    from lakeprep.functions.times import parse_event_time
+    from lakeprep.sources import logs
+
+    texts = {'{"a":1}': True, ' {"a":{"b":[1]}}\n': True, '{"a":1} junk': False, '{"a":1}}': False, '{"a":1}{"b":2}': False, '{"a":1},{"b":2}': False,
+             '{"a":1,"a":2}': False, "[1]": False, "3": False, "": False, "{": False, '{"a":1': False}
+    rows = spark.createDataFrame([(t,) for t in texts], "raw string")
+    assert {r.raw: r.ok for r in rows.select("raw", logs.is_object("raw").alias("ok")).collect()} == texts
+    register_sql_functions(spark)
+    odd = spark.createDataFrame([("2026-01-05 10:00:00", "1.2.3.4"), ("2026-01-05 10:00:00\n", "1.2.3.4\n")], "t string, ip string")
+    got = odd.select(parse_event_time("t").isNotNull(), ipv4_to_int("ip"), F.expr("ip_to_int(ip)")).collect()
+    assert [tuple(r) for r in got] == [(True, 16909060, 16909060), (False, None, None)]

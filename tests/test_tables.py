@@ -121,3 +121,23 @@ def test_enhanced_table_is_rebuilt_when_inputs_change(spark, data_root):
     odd = gamelogs.enhanced_table(spark, f"{data_root}/odd").count()
     assert odd != small
     assert gamelogs.enhanced_table(spark, f"{data_root}/sf0.001").count() == small
+
+
+def test_retry_with_a_new_file_loads_every_record_once(spark):
+    from lakeprep.plans import loads
+
+    root = workspace.table_root(spark)
+    # Made-up stage; the third file arrives after a load that lost its history.
+    rows = [("f1", 1, '{"user_login":"a"}'), ("f2", 1, '{"user_login":"b"}'), ("f2", 2, "{broken"), ("f3", 1, '{"user_login":"c"}'), ("f3", 2, "{broken")]
+    stage = spark.createDataFrame(rows, "log_file_name string, log_file_row_id long, raw_log string")
+    for name, schema in [("t_raw3", loads.RAW_SCHEMA), ("t_hist3", loads.HISTORY_SCHEMA), ("t_bad3", loads.QUARANTINE_SCHEMA), ("t_land3_files", loads.HISTORY_SCHEMA)]:
+        tables.create_empty(spark, name, schema, root)
+    spark.sql("DROP TABLE IF EXISTS t_land3")
+    for part in (stage.where("log_file_name < 'f3'"), stage):
+        tables.truncate(spark, "t_hist3", root)
+        tables.truncate(spark, "t_land3_files", root)
+        loads.load_raw_logs(spark, part, "t_raw3", "t_hist3", "t_bad3")
+        loads.land_typed_logs(spark, part, "t_land3", "t_land3_files")
+    assert _rows(tables.read(spark, "t_raw3"), "log_file_name") == [("f1",), ("f2",), ("f3",)]
+    assert _rows(tables.read(spark, "t_bad3"), "log_file_name") == [("f2",), ("f3",)]
+    assert _rows(tables.read(spark, "t_land3"), "user_login") == [("a",), ("b",), ("c",)]
