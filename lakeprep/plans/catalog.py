@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from lakeprep import workspace
 from lakeprep.operators import tables
-from lakeprep.operators.lookup import fits
 from lakeprep.sources import feeds
 from lakeprep.sources.files import list_files, read_binary_files
 from lakeprep.sources.tables import load
@@ -128,12 +127,7 @@ def product_image_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_sizes(matched: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Every matched item in every size: the product of the two by definition.
-
-    The size list is broadcast when its row count is proven small (a size chart
-    has a handful of rows); otherwise Spark runs the product as a Cartesian join.
-    """
-    sizes = F.broadcast(sizes) if fits(sizes, 100_000) else sizes
+    """Every matched item in every size: the product of the two by definition."""
     return matched.crossJoin(sizes)
 
 
@@ -152,17 +146,17 @@ DEFAULT_UPSELL = "Consider White, Black or Grey Sweat Accessories"
 def website_catalog(spark: SparkSession, data_dir: str, max_price: float = 200, max_image_bytes: int = 1_000_000) -> DataFrame:
     """Web catalog rows: sorted size list and upsell text for affordable items with small images.
 
-    The price and image-size filters are applied to the matched items before the
-    sizes are attached, so only qualifying items are expanded and grouped.
+    The sorted size list is built once, as one row, and attached to each item; an item that
+    is listed n times names every size n times.
     """
     matched = product_image_match(spark, data_dir).where(
         (F.col("price") < max_price) & (F.col("image_size") < max_image_bytes)
     )
-    catalog = with_sizes(matched, product_sizes_clean(spark, data_dir))
     keys = ["color_or_style", "price", "direct_url", "image_last_modified", "image_size"]
-    grouped = catalog.groupBy(*keys).agg(
-        F.expr("listagg(sizes_available, ' | ') WITHIN GROUP (ORDER BY sizes_available)").alias("size_list")
-    )
+    items = matched.groupBy(*keys).agg(F.count(F.lit(1)).cast("int").alias("_times"))
+    sizes = product_sizes_clean(spark, data_dir).agg(F.array_sort(F.collect_list("sizes_available")).alias("_sizes"))
+    repeated = F.flatten(F.transform("_sizes", lambda size: F.array_repeat(size, F.col("_times"))))
+    grouped = items.crossJoin(sizes.where(F.size("_sizes") > 0)).select(*keys, F.array_join(repeated, " | ").alias("size_list"))
     upsells = load(spark, data_dir, "upsell_map").select(
         F.col("sweatsuit_color_or_style").alias("color_or_style"), "upsell_product_code"
     )

@@ -23,7 +23,7 @@ JOBS = {
 
 
 def test_every_job_family_has_reference_sql():
-    assert {"logs_enhanced", "website_catalog", "trails_bounding_polygon", "logs_enhanced_merge"} <= set(JOBS)
+    assert {"logs_enhanced", "product_catalog", "trails_bounding_polygon", "logs_enhanced_merge"} <= set(JOBS)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
