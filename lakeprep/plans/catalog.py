@@ -219,3 +219,15 @@ def catalog_items_without_image(spark: SparkSession, data_dir: str, url_prefix:
         .otherwise("missing_file")
     )
     return flagged.select("color_or_style", "direct_url", "price", reason.alias("reason"))
+
+
+def image_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paths added, removed or rewritten (another md5) between the earlier listing of the image folder and the current one.
+
+    One full outer join on the path, so a catalog refresh can touch only what changed.
+    """
+    old = load(spark, data_dir, "image_files_earlier").select("relative_path", F.col("size").alias("old_size"), F.col("md5").alias("old_md5"))
+    new = load(spark, data_dir, "image_files").select("relative_path", F.col("size").alias("new_size"), F.col("md5").alias("new_md5"))
+    change = F.when(F.col("old_md5").isNull(), "added").when(F.col("new_md5").isNull(), "removed").otherwise("rewritten")
+    changed = old.join(new, "relative_path", "full").where(~F.col("old_md5").eqNullSafe(F.col("new_md5")))
+    return changed.select("relative_path", change.alias("change"), "old_size", "new_size", "old_md5", "new_md5")

@@ -496,3 +496,17 @@ def logs_enhanced_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     locations.createOrReplaceTempView(names["locations"])
     labels.createOrReplaceTempView(names["labels"])
     return spark.sql(ENRICH_IN_SPARK_SQL.format(**names))
+
+
+def gamer_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each gamer's events, first and last local time and countries per day of the gamer's own calendar.
+
+    An event that was sent again or lies in several ranges counts once.
+    """
+    rows = enhanced_table(spark, data_dir).where(F.col("gamer_name").isNotNull())
+    return rows.groupBy("gamer_name", F.to_date("game_event_ltz").alias("local_day")).agg(
+        F.count_distinct(F.struct("game_event_utc", "game_event_name")).alias("events"),
+        F.min("game_event_ltz").alias("first_event_ltz"),
+        F.max("game_event_ltz").alias("last_event_ltz"),
+        F.array_join(F.array_sort(F.collect_set("country")), ", ").alias("countries"),
+    )
