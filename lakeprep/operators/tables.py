@@ -18,9 +18,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeprep import workspace
+
+
+# The folders that this process wrote for each table, oldest first: only these are ever removed.
+_written: dict[str, list[str]] = {}
+
 
 def _new_folder(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}/v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+    path = f"{root.rstrip('/')}/{name}/v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+    _written.setdefault(name, []).append(path)
+    return path
 
 
 def _point(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
@@ -74,6 +82,26 @@ def create_empty(spark: SparkSession, name: str, schema: StructType, root: str)
     return create_or_replace(spark, spark.createDataFrame([], schema), name, root)
 
 
+def create_partitioned(spark: SparkSession, name: str, schema: StructType, by: str, root: str) -> DataFrame:
+    """Create ``name`` as an empty table partitioned by the column ``by``."""
+    empty = spark.createDataFrame([], schema)
+    empty.write.format("parquet").partitionBy(by).option("path", _new_folder(root, name)).saveAsTable(name)
+    return read(spark, name)
+
+
+def replace_partitions(spark: SparkSession, name: str, df: DataFrame, by: str, values: Sequence, root: str) -> None:
+    """Replace the partitions ``values`` of column ``by`` with the rows of ``df``.
+
+    The rows go to a new folder first; then each partition is moved to its part of it.
+    Other partitions are not touched.
+    """
+    path = f"{root.rstrip('/')}/{name}/p{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+    df.repartition(by).write.partitionBy(by).parquet(path)
+    for value in values:
+        spark.sql(f"ALTER TABLE {name} PARTITION ({by} = '{value}') SET LOCATION '{path}/{by}={value}'")
+    spark.catalog.refreshTable(name)
+
+
 def truncate(spark: SparkSession, name: str, root: str) -> DataFrame:
     """Empty the table (by pointing it at a new empty folder)."""
     return create_empty(spark, name, read(spark, name).schema, root)
@@ -147,3 +175,23 @@ def delete_where(spark: SparkSession, name: str, predicate: Column, root: str) -
 def snapshot(spark: SparkSession, source_name: str, backup_name: str, root: str) -> DataFrame:
     """Copy a table into an independent backup table (a distributed copy of its rows)."""
     return create_or_replace(spark, read(spark, source_name), backup_name, root)
+
+
+def versions(name: str) -> list[str]:
+    """Folders of the table's versions written by this process and not removed, the latest first."""
+    return _written.get(name, [])[::-1]
+
+
+def remove_replaced(spark: SparkSession, name: str, keep: int = 1) -> int:
+    """Delete all replaced versions of ``name`` but the ``keep`` latest, and return how many were deleted.
+
+    Readers that started on one of the kept versions can finish.  Versions that another process
+    wrote stay, and so does the table's current folder.  A second call removes nothing.
+    """
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first().data_type
+    current = described.rstrip("/").rsplit("/", 1)[-1]
+    replaced = [path for path in versions(name) if not path.endswith(f"/{current}")]
+    for path in replaced[keep:]:
+        workspace.remove_own(spark, path)
+        _written[name].remove(path)
+    return len(replaced[keep:])

@@ -78,13 +78,35 @@ def test_merge_keeps_best_row_per_key_whatever_the_arrival_order(spark):
     t = dt.datetime(2026, 1, 5, 10)
     late_but_better = spark.createDataFrame([("g", t, "login", "a", 1), (None, t, "login", "z", 9)], cols)
     early = spark.createDataFrame([("g", t, "login", "b", 1), ("h", t, "logout", "c", 2)], cols)
-    merge.merge_best(spark, name, early, MERGE_KEY, ["src", "n"], root)
-    merge.merge_best(spark, name, late_but_better, MERGE_KEY, ["src", "n"], root)
-    merge.merge_best(spark, name, late_but_better, MERGE_KEY, ["src", "n"], root)
+    merge.merge_best(spark, name, early, MERGE_KEY, ["src", "n"], root, "game_event_utc")
+    merge.merge_best(spark, name, late_but_better, MERGE_KEY, ["src", "n"], root, "game_event_utc")
+    merge.merge_best(spark, name, late_but_better, MERGE_KEY, ["src", "n"], root, "game_event_utc")
     got = sorted((r.gamer_name, r.src) for r in tables.read(spark, name).collect())
     assert got == [("g", "a"), ("h", "c")]
 
 
+def test_merge_leaves_other_days_alone(spark):
+    root, name = workspace.table_root(spark), "t_stream_merge_days"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    cols = "gamer_name string, game_event_utc timestamp_ntz, game_event_name string, src string"
+    monday, tuesday = dt.datetime(2026, 1, 5, 10), dt.datetime(2026, 1, 6, 10)
+
+    def merged(*rows):
+        merge.merge_best(spark, name, spark.createDataFrame(list(rows), cols), MERGE_KEY, ["src"], root, "game_event_utc")
+        files = tables.read(spark, name).inputFiles()
+        return {f for f in files if "2026-01-05" in f}
+
+    before = merged(("g", monday, "login", "b"), ("g", tuesday, "login", "b"))
+    for path in before:
+        # Made up for the test: Monday's file is broken, so that reading it would fail.
+        with open(path.removeprefix("file://"), "wb") as fh:
+            fh.write(b"broken")
+    assert merged(("h", tuesday, "login", "c")) == before
+    assert merged(("g", tuesday, "login", "a")) == before
+    stored = tables.read(spark, name).where("merge_day = DATE'2026-01-06'")
+    assert sorted((r.gamer_name, r.src) for r in stored.collect()) == [("g", "a"), ("h", "c")]
+
+
 def test_hourly_counts_update_earlier_windows(spark, scratch_dir):
     table, ckpt = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "ckpt")
     root = workspace.table_root(spark)
