@@ -128,3 +128,16 @@ def running_max(
         .where(~F.col(SENTINEL))
         .drop(PART, SENTINEL, "_value")
     )
+
+
+def joined_text(df: DataFrame, keys: Sequence[str], order: str, text: str, separator: str, out: str) -> DataFrame:
+    """Per key, the non-NULL ``text`` values in ascending ``order``, joined with ``separator`` (NULL if there are none).
+
+    Each slice of a key is joined by its own task, then the few slice texts are put together, so
+    no task sorts all rows of a large key.  Only the finished text is one value.
+    """
+    keys = list(keys)
+    sep = separator.replace("'", "\\'")
+    sliced = _sliced(df.select(*keys, order, F.col(text).alias("_text")), keys, [order])
+    parts = sliced.groupBy(*keys, PART).agg(F.expr(f"listagg(_text, '{sep}') WITHIN GROUP (ORDER BY {order})").alias("_part"))
+    return parts.groupBy(*keys).agg(F.expr(f"listagg(_part, '{sep}') WITHIN GROUP (ORDER BY {PART})").alias(out))

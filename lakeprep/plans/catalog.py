@@ -143,13 +143,15 @@ def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 DEFAULT_UPSELL = "Consider White, Black or Grey Sweat Accessories"
 
 
-def website_catalog(spark: SparkSession, data_dir: str, max_price: float = 200, max_image_bytes: int = 1_000_000) -> DataFrame:
+def website_catalog(
+    spark: SparkSession, data_dir: str, max_price: float = 200, max_image_bytes: int = 1_000_000, listing: str = "image_files"
+) -> DataFrame:
     """Web catalog rows: sorted size list and upsell text for affordable items with small images.
 
     The sorted size list is built once, as one row, and attached to each item; an item that
-    is listed n times names every size n times.
+    is listed n times names every size n times.  ``listing`` names the image listing to use.
     """
-    matched = product_image_match(spark, data_dir).where(
+    matched = match_images(load(spark, data_dir, "catalog_products"), load(spark, data_dir, listing)).where(
         (F.col("price") < max_price) & (F.col("image_size") < max_image_bytes)
     )
     keys = ["color_or_style", "price", "direct_url", "image_last_modified", "image_size"]
@@ -231,3 +233,16 @@ def image_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     change = F.when(F.col("old_md5").isNull(), "added").when(F.col("new_md5").isNull(), "removed").otherwise("rewritten")
     changed = old.join(new, "relative_path", "full").where(~F.col("old_md5").eqNullSafe(F.col("new_md5")))
     return changed.select("relative_path", change.alias("change"), "old_size", "new_size", "old_md5", "new_md5")
+
+
+def website_catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Web catalog rows to publish or withdraw since the earlier listing of the image folder, with their number.
+
+    Both catalogs are compared as bags of whole rows: one aggregate over their union, no join.
+    """
+    now = website_catalog(spark, data_dir).withColumn("_count", F.lit(1))
+    before = website_catalog(spark, data_dir, listing="image_files_earlier").withColumn("_count", F.lit(-1))
+    row = [c for c in now.columns if c != "_count"]
+    difference = now.unionByName(before).groupBy(*row).agg(F.sum("_count").alias("_more")).where(F.col("_more") != 0)
+    change = F.when(F.col("_more") > 0, "publish").otherwise("withdraw")
+    return difference.select(*row, change.alias("change"), F.abs("_more").alias("copies"))

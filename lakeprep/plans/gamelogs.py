@@ -18,7 +18,8 @@ from lakeprep.functions.ip import DEFAULT_BUCKET_WIDTH, ip_bucket, ipv4_to_int,
 from lakeprep.functions.times import elapsed_micros, minutes_crossed, timestamp_text, utc_to_local
 from lakeprep.operators import tables
 from lakeprep.operators.components import component_sizes, components
-from lakeprep.operators.ordered import neighbour, running_max
+from lakeprep.operators.disjoint import disjoint_ranges
+from lakeprep.operators.ordered import joined_text, neighbour, running_max
 from lakeprep.operators.range_join import range_join
 from lakeprep.plans.enrich import enrich
 from lakeprep.sources import logs
@@ -301,9 +302,7 @@ def events_by_daypart(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gamer's local event times as text, ascending, joined with ' / ' (NULL gamer is a group)."""
     rows = enhanced_table(spark, data_dir).select("gamer_name", "game_event_ltz", timestamp_text("game_event_ltz").alias("_t"))
-    return rows.groupBy("gamer_name").agg(
-        F.expr("listagg(_t, ' / ') WITHIN GROUP (ORDER BY game_event_ltz)").alias("login_and_logout")
-    )
+    return joined_text(rows, ["gamer_name"], "game_event_ltz", "_t", " / ", "login_and_logout")
 
 
 def session_rows(enhanced: DataFrame) -> DataFrame:
@@ -328,7 +327,8 @@ def session_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_rows(enhanced_table(spark, data_dir)).orderBy(F.col("game_session_length").desc())
 
 
-def _gamer_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each known gamer's events once: gamer_name, game_event_utc, game_event_name."""
     return (
         enhanced_table(spark, data_dir)
         .where(F.col("gamer_name").isNotNull())
@@ -356,7 +356,7 @@ def login_logout_minutes(events: DataFrame) -> DataFrame:
 
 def gamer_play_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per gamer: logins directly followed by a logout, and the minutes they span."""
-    return login_logout_minutes(_gamer_events(spark, data_dir))
+    return login_logout_minutes(distinct_events(spark, data_dir))
 
 
 def sessions_by_gap(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
@@ -381,7 +381,7 @@ def sessions_by_gap(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 def inactivity_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Sessions per gamer, split where more than ``gap_minutes`` pass between events."""
-    return sessions_by_gap(_gamer_events(spark, data_dir), gap_minutes)
+    return sessions_by_gap(distinct_events(spark, data_dir), gap_minutes)
 
 
 def gamer_country_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -510,3 +510,12 @@ def gamer_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("game_event_ltz").alias("last_event_ltz"),
         F.array_join(F.array_sort(F.collect_set("country")), ", ").alias("countries"),
     )
+
+
+def ip_locations_disjoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The location table without overlaps: every covered address has one place, that of the narrowest range over it."""
+    place = ["city", "region", "country", "postal_code", "timezone"]
+    # Among equal ranges the place that sorts first by country, region, city, postal code and time zone stays.
+    priority = ["country", "region", "city", "postal_code", "timezone"]
+    disjoint = disjoint_ranges(load(spark, data_dir, "ip_locations"), "start_ip_int", "end_ip_int", priority)
+    return disjoint.select("start_ip_int", "end_ip_int", *place)

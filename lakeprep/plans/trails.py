@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeprep.functions.geo import Shape, coordinate, decimal_text, haversine_m
-from lakeprep.operators.ordered import neighbour
+from lakeprep import workspace
+from lakeprep.functions.geo import Shape, coordinate, decimal_text, haversine_m, path_length, wkt_positions
+from lakeprep.operators import tables
+from lakeprep.operators.ordered import joined_text, neighbour
 from lakeprep.sources.feeds import read_text_files
 from lakeprep.sources.logs import framed_json, is_whole
 from lakeprep.sources.tables import load
@@ -61,21 +63,56 @@ def first_trail_points(spark: SparkSession, data_dir: str, n: int = 100) -> Data
 
 def trail_linestring_wkt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trail's usable points in point order as one WKT LINESTRING (NULL if none)."""
-    joined = F.expr("listagg(coord_pair, ',') WITHIN GROUP (ORDER BY point_id)")
-    return _points(spark, data_dir).groupBy("trail_name").agg(
-        F.concat(F.lit("LINESTRING("), joined, F.lit(")")).alias("my_linestring")
-    )
+    lines = joined_text(_points(spark, data_dir), ["trail_name"], "point_id", "coord_pair", ",", "_line")
+    return lines.select("trail_name", F.concat(F.lit("LINESTRING("), "_line", F.lit(")")).alias("my_linestring"))
 
 
 def trail_linestring_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trail's usable points in point order as GeoJSON LineString text (NULL if none)."""
     pos = F.concat(F.lit("["), decimal_text("lng"), F.lit(","), decimal_text("lat"), F.lit("]"))
-    joined = F.expr("listagg(_pos, ',') WITHIN GROUP (ORDER BY point_id)")
-    return (
-        _points(spark, data_dir)
-        .withColumn("_pos", pos)
-        .groupBy(F.col("trail_name").alias("feature_name"))
-        .agg(F.concat(F.lit('{"coordinates":['), joined, F.lit('],"type":"LineString"}')).alias("geometry"))
+    lines = joined_text(_points(spark, data_dir).withColumn("_pos", pos), ["trail_name"], "point_id", "_pos", ",", "_line")
+    geometry = F.concat(F.lit('{"coordinates":['), "_line", F.lit('],"type":"LineString"}'))
+    return lines.select(F.col("trail_name").alias("feature_name"), geometry.alias("geometry"))
+
+
+def measured_wkt(lines: DataFrame, text: str = "my_linestring") -> DataFrame:
+    """Vertices, length in metres and bounds of the WKT line in ``text``; NULL text gives NULLs."""
+    parsed = lines.withColumn("_at", wkt_positions(text))
+    x, y = F.transform("_at", lambda p: p[0]), F.transform("_at", lambda p: p[1])
+    measures = [F.array_min(x), F.array_max(x), F.array_min(y), F.array_max(y)]
+    return parsed.select(
+        "trail_name",
+        F.array_size("_at").alias("vertex_count"),
+        path_length(F.col("_at")).alias("trail_length"),
+        *[m.alias(name) for m, name in zip(measures, BOUNDS)],
+    )
+
+
+def stored_wkt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the trails' WKT lines as table ``trail_lines``, then measure them from their text alone."""
+    stored = tables.create_or_replace(spark, trail_linestring_wkt(spark, data_dir), "trail_lines", workspace.table_root(spark))
+    return measured_wkt(stored)
+
+
+def trail_elevation_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trail: points with an elevation, total climb and descent between them, lowest and highest point.
+
+    Copies of a point count once; a missing, infinite or NaN elevation is skipped.
+    """
+    height = F.col("elevation")
+    finite = F.coalesce(F.abs(height) < float("inf"), F.lit(False))
+    points = load(spark, data_dir, "trail_points").select("trail_name", "sequence_1", "elevation").dropDuplicates(["sequence_1"])
+    paired = neighbour(points.where(finite), ["trail_name"], ["sequence_1"], ["elevation"])
+    step = F.coalesce(F.col("next_elevation") - height, F.lit(0.0))
+    rises = paired.select("trail_name", "elevation", F.greatest(step, F.lit(0.0)).alias("_up"), F.greatest(-step, F.lit(0.0)).alias("_down"))
+    none = F.lit(None).cast("double")
+    skipped = points.where(~finite).select("trail_name", none.alias("elevation"), none.alias("_up"), none.alias("_down"))
+    return rises.unionByName(skipped).groupBy("trail_name").agg(
+        F.count("elevation").alias("points"),
+        F.sum("_up").alias("climb_m"),
+        F.sum("_down").alias("descent_m"),
+        F.min("elevation").alias("lowest_m"),
+        F.max("elevation").alias("highest_m"),
     )
 
 

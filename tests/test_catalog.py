@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 from lakeprep.plans import catalog
@@ -31,3 +32,14 @@ def test_website_catalog_rows(spark, scratch_dir):
         ("Red", Decimal("10.00"), f"{prefix}/red.png", twice, "BONUS: Head & Wrist"),
         ("Red", Decimal("10.00"), f"{prefix}/red.png", twice, catalog.DEFAULT_UPSELL),
     ]
+
+
+def test_catalog_changes_turn_the_earlier_catalog_into_the_current_one(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        now = Counter(tuple(r) for r in catalog.website_catalog(spark, f"{data_root}/{folder}").collect())
+        before = Counter(tuple(r) for r in catalog.website_catalog(spark, f"{data_root}/{folder}", listing="image_files_earlier").collect())
+        changes = catalog.website_catalog_changes(spark, f"{data_root}/{folder}").collect()
+        publish = {tuple(r)[:5]: r.copies for r in changes if r.change == "publish"}
+        withdraw = {tuple(r)[:5]: r.copies for r in changes if r.change == "withdraw"}
+        assert publish == now - before and withdraw == before - now
+        assert changes
