@@ -79,22 +79,11 @@ def read_binary_files(spark: SparkSession, root: str) -> DataFrame:
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A short digest of the files under ``paths``: their names, sizes and modification times.
 
-    Two calls give the same digest exactly when no file was added, removed or
-    rewritten, so it tells whether a table derived from these inputs is current.
-    Only listing metadata is read.
+    It changes when a file is added, removed or rewritten, so it tells whether a table
+    derived from these inputs is current.  Spark lists the files and sums them up in
+    its tasks; contents are not read.
     """
-    import hashlib
-
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    digest = hashlib.sha256()
-    for root in paths:
-        hpath = jvm.org.apache.hadoop.fs.Path(root)
-        fs = hpath.getFileSystem(conf)
-        entries = []
-        found = fs.listFiles(hpath, True)
-        while found.hasNext():
-            status = found.next()
-            entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
-        digest.update("\n".join([fs.makeQualified(hpath).toString(), *sorted(entries)]).encode())
-    return digest.hexdigest()[:24]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    described = F.concat_ws("|", "path", "length", F.unix_micros("modificationTime"))
+    found = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(described)), F.bit_xor(F.xxhash64(F.reverse(described)))).first()
+    return "-".join(str(value) for value in found)

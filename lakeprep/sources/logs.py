@@ -8,10 +8,13 @@ JSON object; invalid records are set aside, never guessed at.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from lakeprep import workspace
 from lakeprep.functions.times import parse_event_time
 
 FILE = "log_file_name"
@@ -129,38 +132,39 @@ def invalid_records(records: DataFrame) -> DataFrame:
     )
 
 
-def read_log_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read JSON-lines log files under ``path`` as stage records.
-
-    Each file is read whole so that its records get their row numbers (from 1);
-    this suits many small log files.  Columns match ``RECORD_SCHEMA`` with
-    ``log_file_name`` relative to ``path``.
-    """
-    root = path.rstrip("/")
-    files = (
-        spark.read.option("recursiveFileLookup", True)
-        .text(root, wholetext=True)
-        .select(
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_modification_time").alias("file_last_modified"),
-            F.col("value"),
-        )
+def log_lines(reader: DataFrame) -> DataFrame:
+    """Lines of text files with where they lie: ``_path``, ``_block``, ``file_last_modified``, ``raw_log``."""
+    return reader.select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_modification_time").alias("file_last_modified"),
+        F.col("value").alias("raw_log"),
     )
-    return lines_to_records(files, root)
 
 
-def lines_to_records(files: DataFrame, root: str) -> DataFrame:
-    """Split whole-file text (``_path``, ``file_last_modified``, ``value``) into numbered records."""
-    lines = F.split(F.regexp_replace(F.col("value"), r"\n$", ""), "\n")
-    name = F.regexp_replace(F.col("_path"), r"^.*?" + _escape(root) + "/", "")
-    return files.select(
-        name.alias(FILE),
-        "file_last_modified",
-        F.posexplode(lines).alias("_pos", "raw_log"),
-    ).select(FILE, (F.col("_pos") + 1).cast("bigint").alias(ROW), "file_last_modified", "raw_log")
+def number_lines(lines: DataFrame, root: str, stage_dir: str) -> DataFrame:
+    """Stage records of ``log_lines`` under ``root``, numbered from 1 within each file.
 
+    The lines are written once to ``stage_dir`` in the order in which they were read, so the files
+    themselves are read once.  A large file is read in blocks by many tasks; the line counts of its
+    earlier blocks give each block its first number.
+    """
+    lines.withColumn("_line", F.monotonically_increasing_id()).write.parquet(stage_dir)
+    staged = lines.sparkSession.read.parquet(stage_dir)
+    blocks = staged.groupBy("_path", "_block").agg(F.min("_line").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = F.sum("_lines").over(Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1))
+    shifts = blocks.select("_path", "_block", (F.coalesce(earlier, F.lit(0)) + 1 - F.col("_first")).alias("_shift"))
+    name = F.regexp_replace("_path", r"^.*?" + re.escape(re.sub(r"^file:/*", "/", root.rstrip("/"))) + "/", "")
+    return staged.join(shifts, ["_path", "_block"]).select(
+        name.alias(FILE), (F.col("_line") + F.col("_shift")).alias(ROW), "file_last_modified", "raw_log"
+    )
 
-def _escape(text: str) -> str:
-    import re
 
-    return re.sub(r"^file:", "", re.escape(text))
+def read_log_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read JSON-lines log files under ``path`` as stage records.
+
+    Columns match ``RECORD_SCHEMA`` with ``log_file_name`` relative to ``path``; records are numbered
+    from 1 within their file, whatever its size.
+    """
+    reader = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(path)
+    return number_lines(log_lines(reader), path, workspace.run_dir(spark, "log-lines"))

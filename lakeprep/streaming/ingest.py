@@ -1,17 +1,21 @@
 """Continuous landing of JSON log files into the typed landing table.
 
 The file source remembers which files it has read (in the checkpoint), so each
-arriving file is landed once, whatever its modification time.  Rows go to a
-Parquet file sink, whose commit log makes every batch land exactly once; readers,
-batch or streaming, see only committed files.
+arriving file is landed once, whatever its modification time.  One query reads
+the files and writes both the landing table and the quarantine.  Each batch becomes
+one folder in either place, moved there when it is complete: readers see whole
+batches only, and a batch that is run again after a stop changes nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lakeprep import workspace
 from lakeprep.plans.loads import LANDING_SCHEMA
 from lakeprep.sources import logs
 
@@ -20,26 +24,16 @@ MAX_FILE_AGE = "36500d"
 
 
 def log_file_stream(spark: SparkSession, stage_dir: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """Stage records of JSON-lines files as they arrive under ``stage_dir`` (recursively).
-
-    Columns: log_file_name (relative to ``stage_dir``), log_file_row_id (from 1),
-    file_last_modified, raw_log.  Each file is read whole to number its lines.
-    """
+    """Lines of JSON-lines files as they arrive under ``stage_dir`` (recursively), see ``logs.log_lines``."""
     reader = (
         spark.readStream.format("text")
-        .option("wholetext", True)
+        .option("lineSep", "\n")
         .option("recursiveFileLookup", True)
         .option("maxFileAge", MAX_FILE_AGE)
     )
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    base = stage_dir.rstrip("/")
-    files = reader.load(base).select(
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_modification_time").alias("file_last_modified"),
-        F.col("value"),
-    )
-    return logs.lines_to_records(files, base)
+    return logs.log_lines(reader.load(stage_dir))
 
 
 def typed_landing_rows(records: DataFrame) -> DataFrame:
@@ -69,23 +63,27 @@ def start_ingest(
     checkpoint_dir: str,
     available_now: bool = True,
     processing_time: str = "5 minutes",
-) -> list[StreamingQuery]:
-    """Start the landing query and the quarantine query over the same arriving files.
+) -> StreamingQuery:
+    """Start the query that lands arriving files and sets invalid records aside.
 
-    Each has its own checkpoint under ``checkpoint_dir``.  With ``available_now``
-    the queries process everything pending and stop; otherwise they poll on
-    ``processing_time``.
+    With ``available_now`` it processes everything pending and stops; otherwise it
+    polls on ``processing_time``.
     """
-    records = log_file_stream(spark, stage_dir)
-    started = []
-    for rows, out, name in (
-        (typed_landing_rows(records), landing_dir, "landing"),
-        (quarantine_rows(records), quarantine_dir, "quarantine"),
-    ):
-        writer = rows.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/{name}")
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-        started.append(writer.start(out))
-    return started
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        query_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
+        lines_dir = workspace.run_dir(session, "log-lines")
+        records = logs.number_lines(batch, stage_dir, lines_dir)
+        for rows, out in ((typed_landing_rows(records), landing_dir), (quarantine_rows(records), quarantine_dir)):
+            # Readers skip folders whose name starts with an underscore.
+            unfinished = f"{out.rstrip('/')}/_{uuid.uuid4().hex}"
+            rows.write.parquet(unfinished)
+            workspace.publish(session, unfinished, f"{out.rstrip('/')}/{query_id}-{batch_id}")
+        workspace.remove_own(session, lines_dir)
+
+    writer = log_file_stream(spark, stage_dir).writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+    return writer.start()
 
 
 def run_pending(queries: list[StreamingQuery]) -> None:
@@ -96,6 +94,12 @@ def run_pending(queries: list[StreamingQuery]) -> None:
             raise q.exception()
 
 
+def landed_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The landing table as it is now."""
+    return spark.read.schema(LANDING_SCHEMA).option("recursiveFileLookup", True).parquet(landing_dir)
+
+
 def landed_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The landing table read as a stream of its committed rows (all landing columns)."""
-    return spark.readStream.schema(LANDING_SCHEMA).option("maxFileAge", MAX_FILE_AGE).parquet(landing_dir)
+    """The landing table read as a stream of its landed rows (all landing columns)."""
+    reader = spark.readStream.schema(LANDING_SCHEMA).option("recursiveFileLookup", True).option("maxFileAge", MAX_FILE_AGE)
+    return reader.parquet(landing_dir)

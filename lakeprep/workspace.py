@@ -39,3 +39,12 @@ def remove_own(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def publish(spark: SparkSession, written: str, target: str) -> None:
+    """Move a folder that this run wrote to ``target``, unless ``target`` is there already."""
+    jvm = spark.sparkContext._jvm
+    source, final = jvm.org.apache.hadoop.fs.Path(written), jvm.org.apache.hadoop.fs.Path(target)
+    fs = final.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(final) and not fs.rename(source, final):
+        raise OSError(f"could not move {written} to {target}")

@@ -139,3 +139,29 @@ def test_text_after_a_value_makes_it_invalid(spark):
     odd = spark.createDataFrame([("2026-01-05 10:00:00", "1.2.3.4"), ("2026-01-05 10:00:00\n", "1.2.3.4\n")], "t string, ip string")
     got = odd.select(parse_event_time("t").isNotNull(), ipv4_to_int("ip"), F.expr("ip_to_int(ip)")).collect()
     assert [tuple(r) for r in got] == [(True, 16909060, 16909060), (False, None, None)]
+
+
+def test_lines_of_a_file_read_in_blocks_keep_their_numbers(spark, scratch_dir):
+    # Made-up log lines; small blocks cut the file into many reads.
+    lines = [f'{{"n":{i}}}' for i in range(5000)]
+    with open(f"{scratch_dir}/big.json", "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = {r.log_file_row_id: r.raw_log for r in logs.read_log_files(spark, scratch_dir).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == {i + 1: line for i, line in enumerate(lines)}
+
+
+def test_fingerprint_changes_with_the_files(spark, scratch_dir):
+    def written(name, text):
+        with open(f"{scratch_dir}/{name}", "w") as fh:
+            fh.write(text)
+        return files.fingerprint(spark, [scratch_dir])
+
+    first = written("a", "one")
+    assert files.fingerprint(spark, [scratch_dir]) == first
+    second = written("b", "one")
+    assert len({first, second, written("a", "longer")}) == 3

@@ -24,16 +24,21 @@ def test_ingest_lands_each_file_once_across_restarts(spark, scratch_dir):
     old = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
     # Made-up log files; the second is dated years back and must still land.
     _write_log(stage, "logs/a.json", ['{"datetime_iso8601":"2026-01-05 10:00:00","user_login":"u1","user_event":"login","ip_address":"1.0.0.1"}', '{"broken"'], old)
-    ingest.run_pending(ingest.start_ingest(spark, stage, landing, bad, ckpt))
+    ingest.run_pending([ingest.start_ingest(spark, stage, landing, bad, ckpt)])
     _write_log(stage, "logs/b.json", ['{"agent":"x","user_login":"u2"}'], old)
-    ingest.run_pending(ingest.start_ingest(spark, stage, landing, bad, ckpt))
+    ingest.run_pending([ingest.start_ingest(spark, stage, landing, bad, ckpt)])
     idle = ingest.start_ingest(spark, stage, landing, bad, ckpt)
-    ingest.run_pending(idle)
-    assert all(p["numInputRows"] == 0 for q in idle for p in q.recentProgress)
-    landed = sorted((r.log_file_name, r.log_file_row_id, r.user_login) for r in spark.read.parquet(landing).collect())
+    ingest.run_pending([idle])
+    assert all(p["numInputRows"] == 0 for p in idle.recentProgress)
+    # A stop after a batch was landed but before its end was recorded: the batch runs again.
+    last = max(int(f) for f in os.listdir(f"{ckpt}/commits") if f.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        os.remove(f"{ckpt}/commits/{name}")
+    ingest.run_pending([ingest.start_ingest(spark, stage, landing, bad, ckpt)])
+    landed = sorted((r.log_file_name, r.log_file_row_id, r.user_login) for r in ingest.landed_rows(spark, landing).collect())
     assert landed == [("logs/a.json", 1, "u1"), ("logs/b.json", 1, "u2")]
-    assert [(r.log_file_name, r.log_file_row_id) for r in spark.read.parquet(bad).collect()] == [("logs/a.json", 2)]
-    stamps = {r.load_ltz for r in spark.read.parquet(landing).collect()}
+    assert [(r.log_file_name, r.log_file_row_id) for r in spark.read.option("recursiveFileLookup", True).parquet(bad).collect()] == [("logs/a.json", 2)]
+    stamps = {r.load_ltz for r in ingest.landed_rows(spark, landing).collect()}
     assert all(s.microsecond == 0 for s in stamps)
 
 
