@@ -43,15 +43,16 @@ def signatures(texts: pa.Array, samples: int = SAMPLES) -> np.ndarray:
     flat = LOWER[flat]
     starts, ends, per_text = word_spans(flat, offsets)
     words = SpanHashes(flat).of(starts, ends)
-    text = np.repeat(np.arange(len(texts), dtype=np.uint64), per_text)
-    # The number of the text replaces the highest bits, so that one sort groups the words of each text.
-    bits = max(1, int(len(texts)).bit_length())
-    keys, weights = _counted(text << np.uint64(64 - bits) | words >> np.uint64(bits))
-    words = mix(keys << np.uint64(bits))
-    owner = (keys >> np.uint64(64 - bits)).astype(np.int64)
+    owner = np.repeat(np.arange(len(texts)), per_text)
     out = np.zeros((len(texts), samples), np.uint8)
     if not len(words):
         return out
+    # Whole hashes, so that a text's samples don't depend on the texts beside it.
+    order = np.lexsort((words, owner))
+    words, owner = words[order], owner[order]
+    distinct = np.flatnonzero(np.r_[True, (words[1:] != words[:-1]) | (owner[1:] != owner[:-1])])
+    weights = np.diff(np.r_[distinct, len(words)])
+    words, owner = words[distinct], owner[distinct]
     first = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
     r, log_c, shift, rank_of_one = _draws()
     heavy = np.flatnonzero(weights > 1)
@@ -67,12 +68,6 @@ def signatures(texts: pa.Array, samples: int = SAMPLES) -> np.ndarray:
     return out
 
 
-def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keys.sort()
-    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
-    return keys[first], np.diff(np.r_[first, len(keys)])
-
-
 def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The estimated similarity, from 0 to 1, of each row's two signatures."""
     return np.clip(((a == b).mean(axis=1) - 1 / 256) / (1 - 1 / 256), 0, 1)

@@ -38,6 +38,15 @@ def test_collision_rate_is_the_generalised_jaccard_similarity():
         assert abs(weighted_sampling.likeness(found[:1], found[i : i + 1])[0] - exact) < 0.035
 
 
+def test_equal_texts_have_equal_fingerprints_beside_any_number_of_others():
+    rng = random.Random(6)
+    text = " ".join(rng.choices([f"w{i}" for i in range(90)], k=300))
+    alone = weighted_sampling.signatures(pa.array([text]))[0].tolist()
+    for size in (2, 5, 300):
+        others = [f"other {i}" for i in range(size - 1)]
+        assert weighted_sampling.signatures(pa.array([*others, text]))[-1].tolist() == alone
+
+
 def test_edited_texts_and_next_documents(spark):
     docs = documents(spark)
     rows = sorted(pairs(docs), key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
