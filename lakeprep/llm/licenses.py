@@ -71,14 +71,10 @@ def license_spans(docs: DataFrame, known: DataFrame, id_cols: Sequence[str], wor
     by_diagonal = votes.groupBy(*ids, "template", "label", "pairs", "slack", "coverage", "diagonal").agg(
         F.count_distinct("position").alias("votes"), F.min("position").alias("start"), F.max("position").alias("end")
     )
-    # A diagonal goes on the span before it if it is near and starts where that one ends.
-    within = Window.partitionBy(*ids, "template").orderBy("start", "diagonal")
-    new = (
-        F.lag("diagonal").over(within).isNull()
-        | (F.abs(F.col("diagonal") - F.lag("diagonal").over(within)) > F.col("slack"))
-        | (F.col("start") > F.lag("end").over(within) + 2 * F.col("slack") + 1)
-        | (F.col("slack") == 0)
-    )
+    # A copy's votes lie on near diagonals.  Those of pairs that the template has twice lie apart and may start between them.
+    within = Window.partitionBy(*ids, "template").orderBy("diagonal")
+    before = F.lag("diagonal").over(within)
+    new = before.isNull() | (F.col("diagonal") - before > F.col("slack")) | (F.col("slack") == 0)
     numbered = by_diagonal.withColumn("new", new.cast("int")).withColumn("span", F.sum("new").over(within.rowsBetween(Window.unboundedPreceding, 0)))
     spans = numbered.groupBy(*ids, "template", "label", "pairs", "coverage", "span").agg(
         F.sum("votes").alias("votes"), F.min("start").alias("first_word"), (F.max("end") + 1).alias("last_word")

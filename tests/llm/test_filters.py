@@ -91,3 +91,9 @@ def test_edited_notice_is_one_span(spark):
     notice = "permission is hereby granted free of charge to any person obtaining one copy of this new software and associated documentation files"
     got = licenses.scan(spark.createDataFrame([(1, f"a b c {notice} d"), (2, "permission is hereby granted")], "doc_id long, text string")).collect()
     assert {r.doc_id: r.labels for r in got} == {1: "mit-notice", 2: ""}
+
+
+def test_edited_notice_with_repeated_word_pairs_is_one_span(spark):
+    notice = "you may not use this file except in compliance with the license you may also obtain a copy of the license at"
+    got = licenses.scan(spark.createDataFrame([(1, notice), (2, f"a b {notice} c d {notice}")], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.labels for r in got} == {1: "apache-2.0", 2: "apache-2.0"}
