@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep import workspace
-from lakeprep.llm.flat import SpanHashes, flat_bytes, mix, ranges, slices
+from lakeprep.llm.flat import SpanHashes, flat_bytes, mix, ranges, slices, word_spans
 
 GRAM = 16
 SLICE = 2 << 20
@@ -265,15 +265,30 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     return result
 
 
-def _kept(batches: Iterator[pa.RecordBatch], whole_characters: bool) -> Iterator[pa.RecordBatch]:
+def _with_words(flat: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches in which every window of ``length`` bytes repeats, if they hold ``min_words`` whole words."""
+    change = np.zeros(len(flat) + 2, np.int64)
+    np.add.at(change, starts + 1, 1)
+    np.add.at(change, ends - length + 2, -1)
+    edges = np.diff((np.cumsum(change) > 0).astype(np.int8))
+    first, stop = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1) + length - 1
+    word_starts, word_ends, _ = word_spans(flat, offsets)
+    enough = np.searchsorted(word_ends, stop, side="right") - np.searchsorted(word_starts, first) >= min_words
+    return first[enough], stop[enough]
+
+
+def _kept(batches: Iterator[pa.RecordBatch], whole_characters: bool, length: int, min_words: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         flat, offsets = flat_bytes(batch.column("text"))
         lists = batch.column("spans")
         text = np.repeat(np.arange(batch.num_rows), pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
         values = lists.flatten()
+        starts, ends = (offsets[text] + values.field(side).to_numpy() for side in ("start", "end"))
+        if min_words:
+            starts, ends = _with_words(flat, offsets, starts, ends, length, min_words)
         change = np.zeros(len(flat) + 1, np.int64)
-        np.add.at(change, offsets[text] + values.field("start").to_numpy(), 1)
-        np.add.at(change, offsets[text] + values.field("end").to_numpy(), -1)
+        np.add.at(change, starts, 1)
+        np.add.at(change, ends, -1)
         removed = np.cumsum(change)[:-1] > 0
         if whole_characters and len(flat):
             character = np.cumsum((flat & 0xC0) != 0x80) - 1
@@ -292,12 +307,14 @@ def _kept(batches: Iterator[pa.RecordBatch], whole_characters: bool) -> Iterator
 
 
 def remove_repeats(
-    docs: DataFrame, length: int, whole_characters: bool = False, id_col: str = "doc_id", text_col: str = "text", carry: Sequence[str] = ()
+    docs: DataFrame, length: int, whole_characters: bool = False, id_col: str = "doc_id", text_col: str = "text", carry: Sequence[str] = (),
+    min_words: int = 0,
 ) -> DataFrame:
     """(doc_id, row, n_bytes, n_removed, n_spans, kept): each text's bytes without those that repeated strings cover.
 
     With ``whole_characters`` a character stays if any of its bytes does, so that ``kept`` is always text.  ``row`` is
-    a struct with the columns named in ``carry``.
+    a struct with the columns named in ``carry``.  With ``min_words``, a stretch of repeated strings goes only if it holds
+    so many whole words.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     carried = F.struct(F.lit(True).alias("_"), *carry) if not carry else F.struct(*carry)
@@ -307,5 +324,5 @@ def remove_repeats(
     joined = read.join(spans, (F.col("text_hash") == F.col("span_hash")) & F.col("doc_id").eqNullSafe(F.col("span_id")), "left")
     row = joined.schema["row"].dataType.simpleString()
     return joined.select("doc_id", "row", "text", "spans").mapInArrow(
-        lambda b: _kept(b, whole_characters), f"doc_id long, row {row}, n_bytes long, n_removed long, n_spans long, kept binary"
+        lambda b: _kept(b, whole_characters, length, min_words), f"doc_id long, row {row}, n_bytes long, n_removed long, n_spans long, kept binary"
     )

@@ -48,6 +48,17 @@ def test_every_stage_takes_effect(spark, scratch_dir):
     assert cut[104].text is None and cut[103].text == texts[103]
 
 
+def test_repeated_passages_are_cut_from_51_words_on(spark, scratch_dir):
+    rng = random.Random(8)
+    words = lambda k, size: " ".join("".join(rng.choices("abcdefghijklmnop", k=size)) for _ in range(k))
+    short, long, tiny = words(51, 3), words(50, 9), words(51, 1)
+    parts = [(f"{words(20, 5)}{i}", f"{i}{words(20, 5)}") for i in range(6)]
+    texts = [f"{a} {shared} {b}" for (a, b), shared in zip(parts, (short, short, long, long, tiny, tiny))]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    got = {r.doc_id: r.text for r in corpus_pipeline.cut_repeats(spark, docs, scratch_dir).collect()}
+    assert got == {i: texts[i] if i in (2, 3) else a + b for i, (a, b) in enumerate(parts)}
+
+
 def test_run_returns_the_last_stage(spark, data_root):
     result = corpus_pipeline.run(spark, f"{data_root}/sf0.001")
     assert result.columns == ["doc_id", "n_tokens", "ids"] and result.count() > 0
