@@ -71,10 +71,10 @@ def drop_leaked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """(doc_id, n_tokens, ids): the SentencePiece ids of each document."""
+    """(doc_id, n_tokens, ids, decoded_sha256): the SentencePiece ids of each document, and a digest of the text they decode to."""
     model = (Path(os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model").read_bytes()
-    encoded = piece_tokens.encode_decode(docs, model, decode=False)
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    encoded = piece_tokens.encode_decode(docs, model)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import corpus_pipeline
@@ -61,4 +62,11 @@ def test_repeated_passages_are_cut_from_51_words_on(spark, scratch_dir):
 
 def test_run_returns_the_last_stage(spark, data_root):
     result = corpus_pipeline.run(spark, f"{data_root}/sf0.001")
-    assert result.columns == ["doc_id", "n_tokens", "ids"] and result.count() > 0
+    assert result.columns == ["doc_id", "n_tokens", "ids", "decoded_sha256"] and result.count() > 0
+
+
+def test_tokens_decode_to_the_text(spark, scratch_dir):
+    texts = ["Two  words, é and 漢字.", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.decoded_sha256 for r in corpus_pipeline.tokenize(spark, docs, scratch_dir).collect()}
+    assert got == {i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in enumerate(texts)}
