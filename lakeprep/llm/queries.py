@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep import workspace
-from lakeprep.llm import decontamination, licenses, piece_tokens, repeats, shards, simhash, token_files, toxicity, url_rules, weighted_sampling
+from lakeprep.llm import (
+    decontamination, exact_search, licenses, piece_tokens, ranked_search, repeats, shards, simhash, token_files, toxicity, url_rules, weighted_sampling, whitening,
+)
 from lakeprep.sources.tables import load
 
 
@@ -84,3 +86,20 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find copies of benchmark items, whole or edited, in all documents."""
     found = decontamination.find_leaks(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
     return found.select("doc_id", "item_id", "score", "first_word", "last_word")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its terms."""
+    ranked = ranked_search.top_documents(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"), k=10)
+    return ranked.select("item_id", "rank", "doc_id", "score")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings on the sixteen leading components of their covariance, scaled to unit variance."""
+    return whitening.whiten(load(spark, data_dir, "embeddings"), components=16)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty embeddings with the highest inner product for every twentieth one."""
+    matches = exact_search.top_matches(load(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+    return matches.select("query_id", "rank", "vec_id", "score")
