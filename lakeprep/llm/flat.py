@@ -114,12 +114,12 @@ def powers(base: np.uint64, size: int) -> np.ndarray:
 
 
 class SpanHashes:
-    """64-bit hashes of any spans of a byte array, from one pass over it: equal spans have equal hashes."""
+    """64-bit hashes of any spans of bytes or of 64-bit symbols, from one pass over them: equal spans have equal hashes."""
 
     def __init__(self, flat: np.ndarray):
-        value = mix(np.arange(1, 257, dtype=np.uint64))
+        value = mix(np.arange(1, 257, dtype=np.uint64))[flat] if flat.dtype == np.uint8 else mix(flat)
         self.sums = np.zeros(len(flat) + 1, np.uint64)
-        np.cumsum(value[flat] * powers(BASE, len(flat) + 1)[: len(flat)], out=self.sums[1:])
+        np.cumsum(value * powers(BASE, len(flat) + 1)[: len(flat)], out=self.sums[1:])
         self.inverse = powers(BASE_INVERSE, len(flat) + 1)
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -2,26 +2,28 @@
 
 A suffix index of a whole corpus fits no machine, so passages that may match are brought together first:
 
-1. Anchors.  Every window of ``length`` bytes picks the 16 bytes in it with the smallest hash.  Equal windows
-   pick the same ones, at the same offset.  The windows of an anchor are cut into cells by that offset.  All windows of a cell
+1. Anchors.  Every window of ``length`` symbols picks the short gram in it with the smallest hash.  Equal windows
+   pick the same one, at the same offset.  The windows of an anchor are cut into cells by that offset.  All windows of a cell
    share a core of text, so equal windows lie in cells with equal cores.
 2. Cores that occur once hold no repeat, and their cells are dropped.  Cells whose whole passage occurs again are
    repeats as they stand; of such copies one goes on, for the others to be compared with.
 3. Index.  The other passages of a core, which agree in part, are joined into a text whose Burrows-Wheeler
    transform is kept as runs.  Suffixes inside a run follow from the one before them in the text, so only those at the
    ends of runs are sampled with the length of their longest match.  Streaming over the text then gives every window's
-   matching statistic, and windows that match ``length`` bytes are marked.
+   matching statistic, and windows that match ``length`` symbols are marked.
 
 A core with very many different passages (such as the edge of a passage that half of all documents quote) isn't
 gathered in one task: its cells are cut finer, which gives longer cores, down to single windows if need be.
 
-Texts are UTF-8 bytes, matches never cross documents, and a match may overlap itself.  Null and empty texts have no bytes.  Equal
-rows are copies of each other, so they lose whatever fills a window.
+Symbols are the UTF-8 bytes of a text, or its words: runs of ASCII letters and digits and of characters beyond ASCII, with A-Z
+lower-cased, whatever stands between them.  Matches never cross documents, and a match may overlap itself.  Null and empty
+texts have no symbols.  Equal rows are copies of each other, so they lose whatever fills a window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,24 +32,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep import workspace
-from lakeprep.llm.flat import SpanHashes, flat_bytes, mix, ranges, slices, word_spans
+from lakeprep.llm.flat import LOWER, SpanHashes, flat_bytes, mix, ranges, slices, word_spans
 
-GRAM = 16
 SLICE = 2 << 20
 #: Different passages of one core that a task indexes together at most; cores with more are cut finer.
 PASSAGES = 2_000
 CELL = "doc_id long, text_hash long, anchor long, low long, high long, core long, passage long"
+#: Passages that a task indexes take about so many bytes, as long as that gives no more tasks than the second number.
+TASK_BYTES, MOST_TASKS = 1 << 20, 20_000
 
 
-def anchors(flat: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    flat, offsets = flat_bytes(texts)
+    flat = LOWER[flat]
+    starts, ends, per_text = word_spans(flat, offsets)
+    return SpanHashes(flat).of(starts, ends), np.concatenate([[0], np.cumsum(per_text)])
+
+
+class Unit(NamedTuple):
+    """What texts are compared by: their symbols in one array with each text's offset, and the symbols of an anchor."""
+
+    symbols: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+    kind: type
+    gram: int
+
+    def bodies(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Symbols and offsets of passages that were stored as binary."""
+        flat, offsets = flat_bytes(column)
+        return np.frombuffer(flat.tobytes(), self.kind), offsets // np.dtype(self.kind).itemsize
+
+
+BYTES, WORDS = Unit(flat_bytes, np.uint8, 16), Unit(_words, np.uint64, 4)
+
+
+def anchors(flat: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The anchor of each stretch of windows, and the stretch's first and last window start."""
-    width = length - GRAM + 1
+    width = length - gram + 1
     n = len(flat) - length + 1
     if n <= 0:
         return (np.zeros(0, np.int64),) * 3
     spans = SpanHashes(flat)
-    size = len(flat) - GRAM + 1
-    keys = mix((spans.sums[GRAM:] - spans.sums[:-GRAM]) * spans.inverse[:size])
+    size = len(flat) - gram + 1
+    keys = mix((spans.sums[gram:] - spans.sums[:-gram]) * spans.inverse[:size])
     keys = keys & np.uint64(0xFFFFFFFF00000000) | np.arange(size, dtype=np.uint64)
     blocks = np.full(-(-size // width) * width, np.uint64(2**64 - 1))
     blocks[:size] = keys
@@ -84,10 +110,10 @@ def cells(flat: np.ndarray, anchor: np.ndarray, low: np.ndarray, high: np.ndarra
     return of, start, stop, core.view(np.int64), passage.view(np.int64)
 
 
-def _cells_of_texts(batches: Iterator[pa.RecordBatch], length: int, width: int) -> Iterator[pa.RecordBatch]:
+def _cells_of_texts(batches: Iterator[pa.RecordBatch], unit: Unit, length: int, width: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, max_bytes=SLICE):
-        flat, offsets = flat_bytes(batch.column("text"))
-        anchor, low, high = anchors(flat, offsets, length)
+        flat, offsets = unit.symbols(batch.column("text"))
+        anchor, low, high = anchors(flat, offsets, length, unit.gram)
         of, start, stop, core, passage = cells(flat, anchor, low, high, length, width)
         text = np.searchsorted(offsets, start, side="right") - 1
         begin = offsets[text]
@@ -98,10 +124,25 @@ def _cells_of_texts(batches: Iterator[pa.RecordBatch], length: int, width: int)
         )
 
 
-def _finer_cells(batches: Iterator[pa.RecordBatch], length: int, width: int) -> Iterator[pa.RecordBatch]:
-    """Cells of ``width`` with their text, from larger cells with theirs."""
+def _passages(batches: Iterator[pa.RecordBatch], unit: Unit, length: int) -> Iterator[pa.RecordBatch]:
+    """The cells that each text is asked for, with their symbols."""
+    for batch in slices(batches, max_bytes=SLICE):
+        flat, offsets = unit.symbols(batch.column("text"))
+        lists = batch.column("cells")
+        text = np.repeat(np.arange(batch.num_rows), pc.list_value_length(lists).to_numpy())
+        cell, rows = lists.flatten(), pa.array(text)
+        low, high = (cell.field(side).to_numpy() for side in ("low", "high"))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id").take(rows), batch.column("text_hash").take(rows), *[cell.field(c) for c in ("anchor", "low", "high", "core", "kinds")],
+             _cut(flat, offsets[text] + low, offsets[text] + high + length)],
+            ["doc_id", "text_hash", "anchor", "low", "high", "core", "kinds", "body"],
+        )
+
+
+def _finer_cells(batches: Iterator[pa.RecordBatch], unit: Unit, length: int, width: int) -> Iterator[pa.RecordBatch]:
+    """Cells of ``width`` with their symbols, from larger cells with theirs."""
     for batch in slices(batches, "body", SLICE):
-        flat, offsets = flat_bytes(batch.column("body"))
+        flat, offsets = unit.bodies(batch.column("body"))
         column = {c: batch.column(c).to_numpy() for c in ("anchor", "low", "high")}
         shift = offsets[:-1] - column["low"]
         of, start, stop, core, passage = cells(flat, *[column[c] + shift for c in ("anchor", "low", "high")], length, width)
@@ -115,17 +156,19 @@ def _finer_cells(batches: Iterator[pa.RecordBatch], length: int, width: int) ->
 
 def _cut(flat: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     lengths = ends - starts
-    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    offsets = (np.concatenate([[0], np.cumsum(lengths)]) * flat.itemsize).astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(flat[ranges(starts, lengths)])])
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
-    """The suffixes of a byte array in the order of their first ``depth`` bytes or more."""
-    padded = np.concatenate([text, np.zeros(8, np.uint8)])
-    keys = np.zeros(len(text), np.uint64)
-    for k in range(8):
-        keys = keys << np.uint64(8) | padded[k : k + len(text)]
-    order, known = np.argsort(keys), 8
+    """The suffixes of an array in the order of their first ``depth`` symbols or more."""
+    keys, known = text, 1
+    if text.dtype == np.uint8:
+        padded, known = np.concatenate([text, np.zeros(8, np.uint8)]), 8
+        keys = np.zeros(len(text), np.uint64)
+        for k in range(8):
+            keys = keys << np.uint64(8) | padded[k : k + len(text)]
+    order = np.argsort(keys)
     while True:
         ordered = keys[order]
         rank = np.empty(len(text), np.int64)
@@ -139,14 +182,16 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
 
 
 def longest_matches(text: np.ndarray, depth: int) -> np.ndarray:
-    """For each suffix, the length of its longest match with any other one (exact up to ``depth`` bytes).
+    """For each suffix, the length of its longest match with any other one (exact up to ``depth`` symbols).
 
     The lengths come from the run-length Burrows-Wheeler transform: only the suffixes at the heads of runs are compared
     with the suffix before them in order; each other length is one less than that of the suffix before it in the text.
     """
     order = suffix_array(text, depth)
-    before = np.where(order > 0, text[order - 1].astype(np.int16), -1)
+    before = text[order - 1]
     head = np.r_[True, before[1:] != before[:-1]]
+    whole = int(np.flatnonzero(order == 0)[0])  # Nothing stands before the whole text.
+    head[whole : whole + 2] = True
     sampled, neighbour = order[head], np.r_[order[0], order[:-1]][head]
     spans = SpanHashes(text)
     length = np.zeros(len(sampled), np.int64)
@@ -168,18 +213,21 @@ def longest_matches(text: np.ndarray, depth: int) -> np.ndarray:
     return np.maximum(with_previous, with_next)
 
 
-def _marked(rows: pa.Table, length: int) -> pa.RecordBatch:
+def _marked(rows: pa.Table, unit: Unit, length: int) -> pa.RecordBatch:
     """Spans of the passages in ``rows`` that some other passage, or another place of the same one, repeats."""
-    flat, offsets = flat_bytes(rows.column("body").combine_chunks())
+    flat, offsets = unit.bodies(rows.column("body").combine_chunks())
     n = rows.num_rows
-    # Passages are parted by bytes that UTF-8 never has, followed by the passage's number.
-    gap = np.stack([np.full(n, 0xFF), *[np.arange(n) >> (7 * k) & 0x7F for k in range(3)]], axis=1).astype(np.uint8)
+    # Passages are parted by their numbers, after a byte that UTF-8 never has.  Hashes of words don't need that byte.
+    gap = np.arange(n)[:, None]
+    if unit.kind is np.uint8:
+        gap = np.hstack([np.full((n, 1), 0xFF), gap >> 7 * np.arange(3) & 0x7F])
+    between = gap.shape[1]
     sizes = np.diff(offsets)
-    starts = offsets[:-1] + 4 * np.arange(n)
-    text = np.empty(len(flat) + 4 * n, np.uint8)
+    starts = offsets[:-1] + between * np.arange(n)
+    text = np.empty(len(flat) + between * n, unit.kind)
     text[ranges(starts, sizes)] = flat
-    text[ranges(starts + sizes, np.full(n, 4))] = gap.ravel()
-    matches = longest_matches(text, int(sizes.max()) + 4)
+    text[ranges(starts + sizes, np.full(n, between))] = gap.ravel()
+    matches = longest_matches(text, int(sizes.max()) + between)
     windows = ranges(starts, sizes - length + 1)
     windows = windows[matches[windows] >= length]
     first = np.flatnonzero(np.r_[True, np.diff(windows) != 1]) if len(windows) else np.zeros(0, np.int64)
@@ -194,7 +242,7 @@ def _marked(rows: pa.Table, length: int) -> pa.RecordBatch:
     )
 
 
-def _search(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _search(batches: Iterator[pa.RecordBatch], unit: Unit, length: int) -> Iterator[pa.RecordBatch]:
     """Index whole cores together until they fill a slice; rows arrive in the order of their core."""
     held: list[pa.Table] = []
     for batch in slices(batches, "body", SLICE // 4):
@@ -205,14 +253,14 @@ def _search(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
         core = rows.column("core").to_numpy()
         cut = int(np.searchsorted(core, core[-1]))
         if cut:
-            yield _marked(rows.slice(0, cut), length)
+            yield _marked(rows.slice(0, cut), unit, length)
             held = [rows.slice(cut)]
     if held:
-        yield _marked(pa.concat_tables(held).combine_chunks(), length)
+        yield _marked(pa.concat_tables(held).combine_chunks(), unit, length)
 
 
-def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
-    """(doc_id, text_hash, start, end): bytes that a string of ``length`` bytes covers which starts at another place too.
+def repeated_spans(docs: DataFrame, length: int, unit: Unit) -> DataFrame:
+    """(doc_id, text_hash, start, end): symbols that ``length`` symbols cover which start at another place too.
 
     ``docs`` has doc_id, text_hash and text.  Spans may overlap.
     """
@@ -224,39 +272,43 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         df.write.option("compression", "zstd").parquet(f"{base}/{name}")
         return spark.read.parquet(f"{base}/{name}")
 
-    def sorted_out(found: DataFrame, name: str) -> DataFrame:
+    def sorted_out(cells: DataFrame, name: str) -> DataFrame:
         """Cells whose core occurs again, with ``copies`` of their passage and ``kinds`` of passages with their core."""
+        found = written(cells, f"{name}-cells")
         place = F.struct(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), "text_hash", "low")
         passages = found.groupBy("core", "passage").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("first"))
         cores = passages.groupBy("core").agg(F.sum("copies").alias("places"), F.count(F.lit(1)).alias("kinds"), F.count_if(F.col("copies") == 1).alias("single"))
         again = written(passages.join(cores.where("places > 1"), "core"), f"{name}-again")
-        return written(found.join(again, ["core", "passage"]).withColumn("is_first", F.col("first") == place).drop("first"), name)
+        known = written(found.join(again, ["core", "passage"]).withColumn("is_first", F.col("first") == place).drop("first"), name)
+        workspace.remove_own(spark, f"{base}/{name}-cells")
+        workspace.remove_own(spark, f"{base}/{name}-again")
+        return known
 
     def whole(known: DataFrame) -> DataFrame:
         return known.where("copies > 1").select(*key, F.col("low").alias("start"), (F.col("high") + length).alias("end"))
 
     open_cells = "single > 0 AND kinds > 1 AND (copies = 1 OR is_first)"
-    width = (length - GRAM + 2) // 2
-    known = sorted_out(written(docs.mapInArrow(lambda b: _cells_of_texts(b, length, width), CELL), "cells"), "known")
+    width = (length - unit.gram + 2) // 2
+    known = sorted_out(docs.mapInArrow(lambda b: _cells_of_texts(b, unit, length, width), CELL), "known")
     spans = [whole(known)]
-    asked = known.where(open_cells).groupBy(*key).agg(F.collect_list(F.struct("anchor", "low", "high", "core", "kinds")).alias("cells"))
+    asked = known.where(open_cells).groupBy(*key).agg(F.collect_set(F.struct("anchor", "low", "high", "core", "kinds")).alias("cells"))
     asked = asked.select(F.col("doc_id").alias("asked_id"), F.col("text_hash").alias("asked_hash"), "cells")
-    texts = docs.join(asked, (F.col("text_hash") == F.col("asked_hash")) & F.col("doc_id").eqNullSafe(F.col("asked_id")))
-    cut = F.substring(F.col("text").cast("binary"), F.col("cell.low").cast("int") + 1, (F.col("cell.high") - F.col("cell.low") + length).cast("int"))
-    passages = written(
-        texts.select(*key, F.col("text"), F.explode("cells").alias("cell")).select(*key, "cell.*", cut.alias("body")).distinct(), "passages"
-    )
+    texts = docs.join(asked, (F.col("text_hash") == F.col("asked_hash")) & F.col("doc_id").eqNullSafe(F.col("asked_id"))).dropDuplicates(key)
+    body = "doc_id long, text_hash long, anchor long, low long, high long, core long, kinds long, body binary"
+    passages = written(texts.select(*key, "text", "cells").mapInArrow(lambda b: _passages(b, unit, length), body), "passages")
     level = 0
     while True:
         few = passages.where(F.col("kinds") <= PASSAGES)
-        found = few.repartition("core").sortWithinPartitions("core").select(*key, "low", "core", "body")
-        spans.append(found.mapInArrow(lambda b: _search(b, length), "doc_id long, text_hash long, start long, end long"))
+        size = few.agg(F.sum(F.length("body"))).first()[0] or 0
+        tasks = min(MOST_TASKS, 1 + size // TASK_BYTES)
+        found = few.repartition(tasks, "core").sortWithinPartitions("core").select(*key, "low", "core", "body")
+        spans.append(found.mapInArrow(lambda b: _search(b, unit, length), "doc_id long, text_hash long, start long, end long"))
         many = passages.where(F.col("kinds") > PASSAGES)
         if width == 1 or many.isEmpty():
             break
         level, width = level + 1, max(1, width // 8)
-        finer = many.select(*key, "anchor", "low", "high", "body").mapInArrow(lambda b, w=width: _finer_cells(b, length, w), f"{CELL}, body binary")
-        known = sorted_out(written(finer, f"cells-{level}"), f"known-{level}")
+        finer = many.select(*key, "anchor", "low", "high", "body").mapInArrow(lambda b, w=width: _finer_cells(b, unit, length, w), f"{CELL}, body binary")
+        known = sorted_out(finer, f"known-{level}")
         spans.append(whole(known))
         passages = known.where(open_cells).select(*key, "anchor", "low", "high", "core", "kinds", "body").distinct()
     result = spans[0]
@@ -265,27 +317,22 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     return result
 
 
-def _with_words(flat: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The stretches in which every window of ``length`` bytes repeats, if they hold ``min_words`` whole words."""
-    change = np.zeros(len(flat) + 2, np.int64)
-    np.add.at(change, starts + 1, 1)
-    np.add.at(change, ends - length + 2, -1)
-    edges = np.diff((np.cumsum(change) > 0).astype(np.int8))
-    first, stop = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1) + length - 1
-    word_starts, word_ends, _ = word_spans(flat, offsets)
-    enough = np.searchsorted(word_ends, stop, side="right") - np.searchsorted(word_starts, first) >= min_words
-    return first[enough], stop[enough]
+def _places(flat: np.ndarray, offsets: np.ndarray, text: np.ndarray, first: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words ``first`` to ``stop`` of a text stand in its bytes, with what follows them up to the next word."""
+    starts, _, per_text = word_spans(flat, offsets)
+    before = np.concatenate([[0], np.cumsum(per_text)])
+    following = np.r_[starts, len(flat)][before[text] + stop]
+    return starts[before[text] + first], np.where(stop < per_text[text], following, offsets[text + 1])
 
 
-def _kept(batches: Iterator[pa.RecordBatch], whole_characters: bool, length: int, min_words: int) -> Iterator[pa.RecordBatch]:
+def _kept(batches: Iterator[pa.RecordBatch], unit: Unit, whole_characters: bool) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         flat, offsets = flat_bytes(batch.column("text"))
         lists = batch.column("spans")
         text = np.repeat(np.arange(batch.num_rows), pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
         values = lists.flatten()
-        starts, ends = (offsets[text] + values.field(side).to_numpy() for side in ("start", "end"))
-        if min_words:
-            starts, ends = _with_words(flat, offsets, starts, ends, length, min_words)
+        starts, ends = (values.field(side).to_numpy() for side in ("start", "end"))
+        starts, ends = _places(flat, offsets, text, starts, ends) if unit == WORDS else (offsets[text] + starts, offsets[text] + ends)
         change = np.zeros(len(flat) + 1, np.int64)
         np.add.at(change, starts, 1)
         np.add.at(change, ends, -1)
@@ -307,22 +354,23 @@ def _kept(batches: Iterator[pa.RecordBatch], whole_characters: bool, length: int
 
 
 def remove_repeats(
-    docs: DataFrame, length: int, whole_characters: bool = False, id_col: str = "doc_id", text_col: str = "text", carry: Sequence[str] = (),
-    min_words: int = 0,
+    docs: DataFrame, length: int, by_words: bool = False, whole_characters: bool = False, id_col: str = "doc_id", text_col: str = "text",
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """(doc_id, row, n_bytes, n_removed, n_spans, kept): each text's bytes without those that repeated strings cover.
 
-    With ``whole_characters`` a character stays if any of its bytes does, so that ``kept`` is always text.  ``row`` is
-    a struct with the columns named in ``carry``.  With ``min_words``, a stretch of repeated strings goes only if it holds
-    so many whole words.
+    Strings have ``length`` bytes, or ``length`` words if ``by_words`` is set.  With ``whole_characters`` a character stays if
+    any of its bytes does, so that ``kept`` is always text, as it is with words.  ``row`` is a struct with the columns
+    named in ``carry``.
     """
+    unit = WORDS if by_words else BYTES
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     carried = F.struct(F.lit(True).alias("_"), *carry) if not carry else F.struct(*carry)
     read = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"), carried.alias("row"))
-    spans = repeated_spans(read.drop("row"), length).groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    spans = repeated_spans(read.drop("row"), length, unit).groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     spans = spans.select(F.col("doc_id").alias("span_id"), F.col("text_hash").alias("span_hash"), "spans")
     joined = read.join(spans, (F.col("text_hash") == F.col("span_hash")) & F.col("doc_id").eqNullSafe(F.col("span_id")), "left")
     row = joined.schema["row"].dataType.simpleString()
     return joined.select("doc_id", "row", "text", "spans").mapInArrow(
-        lambda b: _kept(b, whole_characters, length, min_words), f"doc_id long, row {row}, n_bytes long, n_removed long, n_spans long, kept binary"
+        lambda b: _kept(b, unit, whole_characters), f"doc_id long, row {row}, n_bytes long, n_removed long, n_spans long, kept binary"
     )

@@ -57,7 +57,17 @@ def test_repeated_passages_are_cut_from_51_words_on(spark, scratch_dir):
     texts = [f"{a} {shared} {b}" for (a, b), shared in zip(parts, (short, short, long, long, tiny, tiny))]
     docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
     got = {r.doc_id: r.text for r in corpus_pipeline.cut_repeats(spark, docs, scratch_dir).collect()}
-    assert got == {i: texts[i] if i in (2, 3) else a + b for i, (a, b) in enumerate(parts)}
+    assert got == {i: texts[i] if i in (2, 3) else f"{a} {b}" for i, (a, b) in enumerate(parts)}
+
+
+def test_a_passage_stays_unless_it_repeats_as_a_whole(spark, scratch_dir):
+    """46 words shared with one document and 46 others with the next are no repeated passage of over 50 words."""
+    rng = random.Random(4)
+    words = lambda k: ["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(k)]
+    middle = words(71)
+    texts = [" ".join(w) for w in (middle, words(9) + middle[:46] + words(9), words(9) + middle[-46:] + words(9))]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    assert {r.doc_id: r.text for r in corpus_pipeline.cut_repeats(spark, docs, scratch_dir).collect()} == dict(enumerate(texts))
 
 
 def test_run_returns_the_last_stage(spark, data_root):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -46,6 +47,33 @@ def test_removed_bytes_equal_a_count_of_all_windows(spark, monkeypatch, passages
     assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == expected(pairs(docs), LENGTH)
 
 
+def without_repeated_words(rows: list[tuple], length: int) -> Counter:
+    """Each text without words that a repeated window of words covers, nor what follows them up to the next word."""
+    spans = [[m.span() for m in re.finditer(r"[a-z0-9\u0080-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), t))] for _, t in rows]
+    words = [[re.sub("[A-Z]", lambda m: m[0].lower(), t[a:b]) for a, b in s] for (_, t), s in zip(rows, spans)]
+    windows = Counter(tuple(w[i : i + length]) for w in words for i in range(len(w) - length + 1))
+    out = Counter()
+    for (doc_id, text), places, found in zip(rows, spans, words):
+        gone = {k for i in range(len(found) - length + 1) if windows[tuple(found[i : i + length])] > 1 for k in range(i, i + length)}
+        ends = [a for a, _ in places[1:]] + [len(text)]
+        cut = {c for k in gone for c in range(places[k][0], ends[k])}
+        out[(doc_id, "".join(c for i, c in enumerate(text) if i not in cut))] += 1
+    return out
+
+
+@pytest.mark.parametrize("passages", [2_000, 4])
+def test_repeated_windows_of_words(spark, monkeypatch, passages):
+    monkeypatch.setattr(repeats, "PASSAGES", passages)
+    rng = random.Random(7)
+    noise = lambda k: "".join(rng.choice(["a", "Be", "été", "x1", "漢字", "word"]) + rng.choice([" ", ", ", ". ", "\n", " - "]) for _ in range(k))
+    shared = [noise(k) for k in (9, 10, 11, 25, 60)]
+    texts = [noise(rng.randint(0, 60)) + rng.choice(shared) + noise(rng.randint(0, 40)) for _ in range(80)]
+    texts += [shared[4], shared[4].upper(), "(" + shared[3], "again and " * 20]
+    docs = documents(spark).select("doc_id", "text").union(spark.createDataFrame(list(enumerate(texts, 100)), "doc_id long, text string"))
+    got = repeats.remove_repeats(docs, 10, by_words=True).collect()
+    assert Counter((r.doc_id, bytes(r.kept).decode()) for r in got) == without_repeated_words(pairs(docs), 10)
+
+
 def test_whole_characters_and_empty_tables(spark):
     texts = ["xé" + "ab" * 20, "yè" + "ab" * 20]
     got = repeats.remove_repeats(documents(spark, texts), 20, whole_characters=True).collect()
