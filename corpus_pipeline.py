@@ -18,9 +18,8 @@ from lakeprep.llm import decontamination, piece_tokens, repeats, simhash, toxici
 from lakeprep.sources.tables import load
 
 KEY = "_row_key"
-#: Repeated passages of over 50 words are removed.  So many words, with a byte between each two, take 101 bytes at least.
+#: Repeated passages of over 50 words are removed.
 REPEATED_WORDS = 51
-REPEATED_BYTES = 2 * REPEATED_WORDS - 1
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -57,7 +56,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the passages of over 50 words that occur more than once in the corpus."""
-    cut = repeats.remove_repeats(docs, REPEATED_BYTES, whole_characters=True, carry=docs.columns, min_words=REPEATED_WORDS)
+    cut = repeats.remove_repeats(docs, REPEATED_WORDS, by_words=True, carry=docs.columns)
     text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("row.text"))
     changed = {"text": text, "n_chars": F.when(F.col("n_removed") > 0, F.length(text).cast("long")).otherwise(F.col("row.n_chars"))}
     return cut.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
