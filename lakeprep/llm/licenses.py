@@ -2,9 +2,10 @@
 
 Every two neighbouring words of a text are hashed, and so are those of the license templates.  A join brings
 equal hashes together.  Each meeting votes for a diagonal: the word's position in the document less its
-position in the template.  A copy of a template puts its votes on one diagonal; where words were added or left
-out, it goes on along a neighbouring one.  Neighbouring diagonals are merged, and a span counts as the license
-if it has enough of the template's word pairs.
+position in the template.  A copy of a template puts its votes on one diagonal, which is one place in the text; where words
+were added or left out, it goes on along a neighbouring one.  Neighbouring diagonals are merged into a span.  A span is
+verified before it counts as the license: it must have enough of the template's word pairs, each counted once and
+all in the template's order.
 
 Words are runs of ASCII letters and digits and of all characters beyond ASCII, lower-cased.  Null and empty
 texts have no words.  Equal rows get equal results.
@@ -39,6 +40,10 @@ NOTICES = (
 )
 
 
+#: Words that may be added to or left out of a notice before its votes are too far from each other.
+NEAR = 4
+
+
 def words(text: Column) -> Column:
     """The lower-cased words of a text; a null text has none."""
     lower = F.lower(F.coalesce(text.cast("string"), F.lit("")))
@@ -59,6 +64,23 @@ def templates(spark: SparkSession, texts: Sequence[tuple[str, str]], slack: int,
     ).where("pair IS NOT NULL")
 
 
+def _matches(near: Column) -> Column:
+    """(position, down): places of word pairs in the text and, negated, in the template, in the order of the text."""
+    places = F.transform(near, lambda d: F.transform(d["value"], lambda at: F.struct((d["diagonal"] + at).alias("position"), (-at).alias("down"))))
+    return F.array_sort(F.flatten(places))
+
+
+def _longest_in_order(places: Column) -> Column:
+    """How many numbers of an array can be kept so that each is greater than the one before."""
+
+    def extended(lasts: Column, at: Column) -> Column:
+        # The k-th entry is the smallest number on which k numbers in order can end.
+        below = F.size(F.filter(lasts, lambda x: x < at))
+        return F.concat(F.slice(lasts, F.lit(1), below), F.array(at), F.slice(lasts, below + 2, F.size(lasts)))
+
+    return F.size(F.aggregate(places, F.array().cast("array<int>"), extended))
+
+
 def license_spans(docs: DataFrame, known: DataFrame, id_cols: Sequence[str], words_col: str = "words") -> DataFrame:
     """(id columns, template, label, first_word, last_word, score): the spans of ``docs`` that match a template.
 
@@ -68,19 +90,23 @@ def license_spans(docs: DataFrame, known: DataFrame, id_cols: Sequence[str], wor
     ids = list(id_cols)
     pairs = docs.select(*ids, F.posexplode(word_pairs(F.col(words_col))).alias("position", "pair"))
     votes = pairs.join(F.broadcast(known), "pair").withColumn("diagonal", F.col("position") - F.col("at"))
-    by_diagonal = votes.groupBy(*ids, "template", "label", "pairs", "slack", "coverage", "diagonal").agg(
-        F.count_distinct("position").alias("votes"), F.min("position").alias("start"), F.max("position").alias("end")
-    )
-    # A copy's votes lie on near diagonals.  Those of pairs that the template has twice lie apart and may start between them.
-    within = Window.partitionBy(*ids, "template").orderBy("diagonal")
-    before = F.lag("diagonal").over(within)
-    new = before.isNull() | (F.col("diagonal") - before > F.col("slack")) | (F.col("slack") == 0)
-    numbered = by_diagonal.withColumn("new", new.cast("int")).withColumn("span", F.sum("new").over(within.rowsBetween(Window.unboundedPreceding, 0)))
-    spans = numbered.groupBy(*ids, "template", "label", "pairs", "coverage", "span").agg(
-        F.sum("votes").alias("votes"), F.min("start").alias("first_word"), (F.max("end") + 1).alias("last_word")
-    )
-    score = F.least(F.lit(1.0), F.col("votes") / F.col("pairs"))
-    return spans.withColumn("score", score).where("score >= coverage").select(*ids, "template", "label", "first_word", "last_word", "score")
+    one = [*ids, "template", "label", "pairs", "slack", "coverage", "diagonal"]
+    by_diagonal = votes.groupBy(*one).agg(F.collect_set("at").alias("held"))
+    around = Window.partitionBy(*ids, "template").orderBy("diagonal").rangeBetween(-NEAR, NEAR)
+
+    def near(column: str) -> Column:
+        """The values of the diagonals that may belong to the same copy."""
+        others = F.collect_list(F.struct("diagonal", F.col(column).alias("value"))).over(around)
+        return F.filter(others, lambda x: F.abs(x["diagonal"] - F.col("diagonal")) <= F.col("slack"))
+
+    enough = F.aggregate("near", F.lit(0), lambda n, x: n + F.size(x["value"])) >= F.col("coverage") * F.col("pairs")
+    merged = by_diagonal.withColumn("near", near("held")).where(enough).withColumn("pairs_found", _matches(F.col("near")))
+    score = _longest_in_order(F.transform("pairs_found", lambda m: -m["down"])) / F.col("pairs")
+    verified = merged.withColumn("score", score).where("score >= coverage")
+    rated = verified.withColumn("rating", F.struct("score", F.size("held").alias("held"), (-F.col("diagonal")).alias("first")))
+    best = rated.withColumn("rivals", near("rating")).where(~F.exists("rivals", lambda x: x["value"] > F.col("rating")))
+    first, last = F.element_at("pairs_found", 1)["position"], F.element_at("pairs_found", -1)["position"]
+    return best.select(*ids, "template", "label", first.alias("first_word"), (last + 1).alias("last_word"), "score")
 
 
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -92,7 +118,7 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     keyed = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
-    known = templates(spark, PHRASES, 0, 1.0).union(templates(spark, NOTICES, 2, 0.8))
+    known = templates(spark, PHRASES, 0, 1.0).union(templates(spark, NOTICES, NEAR, 0.8))
     spans = license_spans(keyed.select("doc_id", "text_hash", words(F.col("text")).alias("words")), known, ["doc_id", "text_hash"])
     base = F.col("template").isin([r.template for r in templates(spark, PHRASES, 0, 1.0).select("template").distinct().collect()])
     found = spans.groupBy("doc_id", "text_hash").agg(

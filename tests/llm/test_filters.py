@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -97,3 +98,44 @@ def test_edited_notice_with_repeated_word_pairs_is_one_span(spark):
     notice = "you may not use this file except in compliance with the license you may also obtain a copy of the license at"
     got = licenses.scan(spark.createDataFrame([(1, notice), (2, f"a b {notice} c d {notice}")], "doc_id long, text string")).collect()
     assert {r.doc_id: r.labels for r in got} == {1: "apache-2.0", 2: "apache-2.0"}
+
+
+def test_repeated_words_are_no_notice(spark):
+    """Made-up texts that have one word pair of a notice many times."""
+    texts = ["results" + " 2-0" * 8, "4-0 " * 7, "the license " * 12, "a copy of the license at " * 5]
+    got = licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.labels, r.score) for r in got} == {("", 0.0)}
+
+
+def most_in_order(places: list[int]) -> int:
+    best = []
+    for i, at in enumerate(places):
+        best.append(1 + max((best[k] for k in range(i) if places[k] < at), default=0))
+    return max(best, default=0)
+
+
+def test_notices_equal_a_search_at_every_place(spark):
+    """Notices with words changed, added, left out or swapped, against a plain search along each diagonal."""
+    draw = random.Random(6)
+    texts = []
+    for _, notice in licenses.NOTICES * 12:
+        words = notice.split()
+        for _ in range(draw.randint(0, 4)):
+            at, change = draw.randrange(len(words)), draw.choice("cars")
+            words[at : at + 1] = {"c": ["new"], "a": [words[at], draw.choice(words)], "r": [], "s": words[at : at + 1]}[change]
+            if change == "s":
+                words.insert(draw.randrange(len(words)), words.pop(at))
+        texts.append(" ".join(["a", *words, "the license", *words[: draw.randint(0, len(words))]]))
+    expected = {}
+    for i, text in enumerate(texts):
+        found, labels = text.split(), {label for label, phrase in licenses.PHRASES if f" {phrase} " in f" {text} "}
+        for label, notice in licenses.NOTICES:
+            known = notice.split()
+            votes = [(p, -at) for p in range(len(found) - 1) for at in range(len(known) - 1) if found[p : p + 2] == known[at : at + 2]]
+            for diagonal in {p + at for p, at in votes}:
+                near = sorted(v for v in votes if abs(sum(v) - diagonal) <= licenses.NEAR)
+                if most_in_order([-at for _, at in near]) / (len(known) - 1) >= 0.8:
+                    labels.add(label)
+        expected[i] = ",".join(sorted(labels))
+    got = licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.labels for r in got} == expected
