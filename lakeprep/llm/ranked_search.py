@@ -171,9 +171,13 @@ def _search(docs: DataFrame, asked: pa.Table, k: int) -> DataFrame:
         lambda b: _with_impacts(b, weights, whole.documents, whole.terms), "doc_id long, length double, terms array<int>, impacts array<long>"
     ).write.parquet(f"{base}/vectors")
     vectors = spark.read.parquet(f"{base}/vectors")
+    if vectors.isEmpty():
+        return spark.createDataFrame([], FOUND)
     nothing = np.ones(len(items.terms), np.int64)
-    longest = vectors.orderBy(F.desc("length"), "doc_id").limit(BUCKET).mapInArrow(lambda b: _best(b, items, nothing, k), FOUND)
-    reached = longest.groupBy("item").agg(F.min("score").alias("least")).where(F.count(F.lit(1)) >= k).toArrow()
+    share = max(0.0, 1 - BUCKET / whole.documents)
+    longest = vectors.where(F.col("length") >= vectors.agg(F.percentile_approx("length", share)).first()[0])
+    ordered = longest.mapInArrow(lambda b: _best(b, items, nothing, k), FOUND).withColumn("rank", F.row_number().over(Window.partitionBy("item").orderBy(F.desc("score"))))
+    reached = ordered.where(F.col("rank") == k).select("item", F.col("score").alias("least")).toArrow()
     least = nothing.copy()
     least[reached.column("item").to_numpy()] = reached.column("least").to_numpy()
     buckets = vectors.repartitionByRange(F.desc("length"), F.col("doc_id")).sortWithinPartitions(F.desc("length"))
