@@ -126,10 +126,13 @@ class SpanHashes:
         return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
 
 
-def word_spans(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of each word in the bytes of several texts, and how many words each text has."""
+def word_spans(flat: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = IN_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each word in the bytes of several texts, and how many words each text has.
+
+    ``in_word`` says of each byte value whether it belongs to words.
+    """
     inside = np.zeros(len(flat) + 2, bool)
-    inside[1:-1] = IN_WORD[flat]
+    inside[1:-1] = in_word[flat]
     begins = inside[1:] & ~inside[:-1]
     begins[offsets] |= inside[offsets + 1]
     starts = np.flatnonzero(begins[:-1])

@@ -17,18 +17,19 @@ from __future__ import annotations
 
 import functools
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeprep.llm.flat import WordIds, id_and_text, slices
+from lakeprep.llm.flat import SpanHashes, flat_bytes, id_and_text, ranges, slices, word_spans
 
+#: All bytes but white space, which parts words.
+IN_WORD = np.array([b not in b" \t\n\v\f\r" for b in range(256)])
 #: Characters that the tokenizer's split pattern never joins with the letters before them.
 TAIL = ".,!?;:|"
 
@@ -40,13 +41,61 @@ def _byte_characters() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
+class HashedWordIds:
+    """Token ids by the 64-bit hash of a word, so that only words that aren't known yet are made into strings.
+
+    The table has a place for each value of a hash's first bits, and keeps the word that came first.  Words without a place are
+    encoded again in the next slice.  The memory is emptied when it holds ``max_words``, which costs time only.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], bits: int = 22, max_words: int = 2_000_000):
+        self.encode, self.shift, self.max_words = encode, np.uint64(64 - bits), max_words
+        self._clear()
+
+    def _clear(self) -> None:
+        size = 1 << (64 - int(self.shift))
+        self.hashes, self.numbers = np.zeros(size, np.uint64), np.zeros(size, np.int32)
+        self.flat, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def _learn(self, words: list[str], hashes: np.ndarray) -> np.ndarray:
+        """The numbers of new words."""
+        flat, lengths = self.encode(words)
+        numbers = np.arange(len(words)) + len(self.ends) - 1
+        self.flat = np.concatenate([self.flat, flat])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
+        places = (hashes >> self.shift).astype(np.int64)
+        free = np.flatnonzero(self.hashes[places] == 0)
+        _, first = np.unique(places[free], return_index=True)
+        free = free[first]
+        self.hashes[places[free]], self.numbers[places[free]] = hashes[free], numbers[free]
+        return numbers
+
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts, and how many each text has."""
+        if len(self.ends) > self.max_words:
+            self._clear()
+        flat, offsets = flat_bytes(texts)
+        starts, ends, per_text = word_spans(flat, offsets, IN_WORD)
+        hashes = SpanHashes(flat).of(starts, ends) | np.uint64(1)
+        places = (hashes >> self.shift).astype(np.int64)
+        numbers = self.numbers[places]
+        new = np.flatnonzero(self.hashes[places] != hashes)
+        if len(new):
+            unknown, first, which = np.unique(hashes[new], return_index=True, return_inverse=True)
+            data = flat.tobytes()
+            words = [data[a:b].decode() for a, b in zip(starts[new[first]].tolist(), ends[new[first]].tolist())]
+            numbers[new] = self._learn(words, unknown)[which]
+        lengths = self.ends[numbers + 1] - self.ends[numbers]
+        text_ends = np.concatenate([[0], np.cumsum(per_text)])
+        return self.flat[ranges(self.ends[numbers], lengths)], np.diff(np.concatenate([[0], np.cumsum(lengths)])[text_ends])
+
+
 @functools.lru_cache(maxsize=2)
-def _word_ids(tokenizer_json: str) -> WordIds:
+def _word_ids(tokenizer_json: str) -> HashedWordIds:
     """Ids by word, where a word is what lies between white space, which the tokenizer drops.
 
-    A word is kept in two parts.  Latin letters with a plain tail such as a comma are encoded apart from it, and
-    without the normalisation and the split pattern, which leave such letters as they are.  Any other word takes
-    the tokenizer's whole way.
+    Latin letters with a plain tail such as a comma are encoded apart from it, and without the normalisation and the
+    split pattern, which leave such letters as they are.  Any other word takes the tokenizer's whole way.
     """
     from tokenizers import Tokenizer, pre_tokenizers
 
@@ -57,45 +106,50 @@ def _word_ids(tokenizer_json: str) -> WordIds:
     is_end = np.zeros(tokenizer.get_vocab_size(), bool)
     is_end[[i for piece, i in tokenizer.get_vocab().items() if piece.endswith(suffix)]] = True
 
-    def encode_parts(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        plain = np.fromiter((p[0] != " " for p in parts), bool, len(parts))
-        texts = [p if p.isascii() else p.encode().decode("latin-1").translate(shown) for p in parts if p[0] != " "]
+    def whole(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int64, len(found))
+
+    def of_letters(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        texts = [t if t.isascii() else t.encode().decode("latin-1").translate(shown) for t in texts]
         joined = [" ".join(texts[i : i + 500]) for i in range(0, len(texts), 500)]
         found = [np.array(x.ids, np.int32) for x in letters.encode_batch_fast(joined, add_special_tokens=False)]
         found = np.concatenate(found) if found else np.zeros(0, np.int32)
-        lengths = np.zeros(len(parts), np.int64)
-        lengths[plain] = np.diff(np.flatnonzero(is_end[found]), prepend=-1)
-        other = [x.ids for x in tokenizer.encode_batch_fast([p[1:] for p in parts if p[0] == " "], add_special_tokens=False)]
-        lengths[~plain] = np.fromiter(map(len, other), np.int64, len(other))
-        flat = np.empty(int(lengths.sum()), np.int32)
-        of_plain = np.repeat(plain, lengths)
-        flat[of_plain] = found
-        flat[~of_plain] = np.fromiter(chain.from_iterable(other), np.int32)
-        return flat, lengths
-
-    known = WordIds(encode_parts)
+        return found, np.diff(np.flatnonzero(is_end[found]), prepend=-1)
 
     def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        parts = []
+        cores, tails, other, is_plain = [], [], [], []
         for word in words:
             low = word.lower()
             core = low.rstrip(TAIL)
-            if core.isalpha() and max(core) < "ɐ":
-                parts += core, " " + low[len(core) :]
+            plain = core.isalpha() and max(core) < "ɐ"
+            is_plain.append(plain)
+            if plain:
+                cores.append(core)
+                tails.append(low[len(core) :])
             else:
-                parts += " " + word, " "
-        lists = known.of(parts)
-        return np.asarray(lists.flatten()), np.asarray(pc.list_value_length(lists)).reshape(-1, 2).sum(axis=1)
-
-    return WordIds(encode)
+                other.append(word)
+        numbers = {tail: i for i, tail in enumerate(dict.fromkeys(tails))}
+        parts = of_letters(cores), whole(list(numbers)), whole(other)
+        flat, lengths = (np.concatenate([p[k] for p in parts]) for k in (0, 1))
+        starts = np.cumsum(lengths) - lengths
+        # Each word has two parts: letters and their tail, or the whole word and nothing.
+        plain = np.array(is_plain, bool)
+        part = np.empty((len(words), 2), np.int64)
+        part[plain, 0], part[plain, 1] = np.arange(len(cores)), len(cores) + np.fromiter(map(numbers.get, tails), np.int64, len(tails))
+        part[~plain] = len(cores) + len(numbers) + np.arange(len(other))[:, None]
+        sizes = lengths[part]
+        sizes[~plain, 1] = 0
+        return flat[ranges(starts[part.ravel()], sizes.ravel())], sizes.sum(axis=1)
+
+    return HashedWordIds(encode)
 
 
 def _encode(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int) -> Iterator[pa.RecordBatch]:
     part, before = TaskContext.get().partitionId(), 0
     known = _word_ids(tokenizer_json)
     for batch in slices(batches):
-        words = pc.ascii_split_whitespace(batch.column("text"))
-        ids, counts = known.ids(words.flatten(), pc.list_value_length(words).to_numpy())
+        ids, counts = known.ids(batch.column("text"))
         lengths = counts + 1
         ends = np.cumsum(lengths)
         with_end = np.full(int(ends[-1]), end_id, np.int32)
