@@ -21,23 +21,23 @@ from pyspark.sql.types import StructType
 from lakeprep import workspace
 
 
-# The folders that this process wrote for each table, oldest first: only these are ever removed.
+# The versions that this process finished of each table, oldest first: only these are ever removed.
 _written: dict[str, list[str]] = {}
 
 
 def _new_folder(root: str, name: str) -> str:
-    path = f"{root.rstrip('/')}/{name}/v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-    _written.setdefault(name, []).append(path)
-    return path
+    return workspace.made(f"{root.rstrip('/')}/{name}/v{time.time_ns()}-{uuid.uuid4().hex[:8]}")
 
 
 def _point(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
+    """Move the table's name to a version that is written completely."""
     if spark.catalog.tableExists(name) and spark.table(name).schema == schema:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         spark.catalog.refreshTable(name)
     else:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+    _written.setdefault(name, []).append(path)
 
 
 def create_or_replace(spark: SparkSession, df: DataFrame, name: str, root: str) -> DataFrame:
@@ -85,7 +85,9 @@ def create_empty(spark: SparkSession, name: str, schema: StructType, root: str)
 def create_partitioned(spark: SparkSession, name: str, schema: StructType, by: str, root: str) -> DataFrame:
     """Create ``name`` as an empty table partitioned by the column ``by``."""
     empty = spark.createDataFrame([], schema)
-    empty.write.format("parquet").partitionBy(by).option("path", _new_folder(root, name)).saveAsTable(name)
+    path = _new_folder(root, name)
+    empty.write.format("parquet").partitionBy(by).option("path", path).saveAsTable(name)
+    _written.setdefault(name, []).append(path)
     return read(spark, name)
 
 

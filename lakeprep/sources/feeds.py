@@ -15,13 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.functions.text import empty_to_null, strip_crlf, trim_spaces
+from lakeprep.sources.files import plain_path
 
 
 def read_text_files(spark: SparkSession, root: str) -> DataFrame:
     """One row per non-empty file under ``root``: file_path (relative, no leading '/') and body."""
     base = root.rstrip("/")
     files = spark.read.option("recursiveFileLookup", True).text(base, wholetext=True)
-    rel = F.regexp_replace(F.col("_metadata.file_path"), r"^.*?" + re.escape(re.sub(r"^file:", "", base)) + "/", "")
+    rel = F.regexp_replace(plain_path("_metadata.file_path"), r"^.*?" + re.escape(re.sub(r"^file:", "", base)) + "/", "")
     return files.select(rel.alias("file_path"), F.col("value").alias("body"))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -24,6 +24,11 @@ LISTING_SCHEMA = StructType(
 )
 
 
+def plain_path(path: Column | str) -> Column:
+    """A path from Spark's file metadata as the file is named: spaces and accents are percent-encoded there."""
+    return F.url_decode(F.replace(F.col(path) if isinstance(path, str) else path, F.lit("+"), F.lit("%2B")))
+
+
 def _relative(path: str, base: str) -> str:
     return path[len(base):] if path.startswith(base) else path
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from lakeprep import workspace
 from lakeprep.functions.times import parse_event_time
+from lakeprep.sources.files import plain_path
 
 FILE = "log_file_name"
 ROW = "log_file_row_id"
@@ -135,7 +136,7 @@ def invalid_records(records: DataFrame) -> DataFrame:
 def log_lines(reader: DataFrame) -> DataFrame:
     """Lines of text files with where they lie: ``_path``, ``_block``, ``file_last_modified``, ``raw_log``."""
     return reader.select(
-        F.col("_metadata.file_path").alias("_path"),
+        plain_path("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("_metadata.file_modification_time").alias("file_last_modified"),
         F.col("value").alias("raw_log"),

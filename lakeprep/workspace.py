@@ -11,6 +11,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# The folders that this process made, in any session: only these, and what lies in them, are ever removed.
+_made: set[str] = set()
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, without a trailing slash."""
@@ -24,7 +27,13 @@ def shared_dir(spark: SparkSession) -> str:
 
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared folder."""
-    return f"{shared_dir(spark)}/lakeprep/{name}-{uuid.uuid4().hex[:12]}"
+    return made(f"{shared_dir(spark)}/lakeprep/{name}-{uuid.uuid4().hex[:12]}")
+
+
+def made(path: str) -> str:
+    """Remember ``path``, a new folder with a name of its own, as made by this process."""
+    _made.add(path)
+    return path
 
 
 def table_root(spark: SparkSession) -> str:
@@ -33,9 +42,10 @@ def table_root(spark: SparkSession) -> str:
 
 
 def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created under the shared folder (never a caller's path)."""
-    if f"{shared_dir(spark)}/lakeprep/" not in path and not path.startswith(shared_dir(spark).replace("file:", "")):
-        raise ValueError(f"refusing to remove {path}: not a lakeprep working folder")
+    """Delete a folder that this process made, or one inside it (never a caller's path)."""
+    parts = path.split("/")
+    if ".." in parts or not any("/".join(parts[:n]) in _made for n in range(1, len(parts) + 1)):
+        raise ValueError(f"refusing to remove {path}: not made by this process")
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

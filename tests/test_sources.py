@@ -165,3 +165,15 @@ def test_fingerprint_changes_with_the_files(spark, scratch_dir):
     assert files.fingerprint(spark, [scratch_dir]) == first
     second = written("b", "one")
     assert len({first, second, written("a", "longer")}) == 3
+
+
+def test_file_names_with_spaces_and_accents_come_back_as_they_are(spark, scratch_dir):
+    names = ["a b é.json", "50%+1.json", "sub dir/c%20d.json"]
+    for name in names:
+        os.makedirs(os.path.dirname(f"{scratch_dir}/in/{name}"), exist_ok=True)
+        with open(f"{scratch_dir}/in/{name}", "w") as fh:
+            fh.write("{}\n")
+    read = {r.file_path for r in feeds.read_text_files(spark, f"{scratch_dir}/in").collect()}
+    logged = {r.log_file_name for r in logs.read_log_files(spark, f"{scratch_dir}/in").collect()}
+    listed = {r.relative_path[1:] for r in files.list_files(spark, f"{scratch_dir}/in").collect()}
+    assert read == logged == listed == set(names)

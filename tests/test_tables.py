@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeprep import workspace
@@ -141,3 +142,39 @@ def test_retry_with_a_new_file_loads_every_record_once(spark):
     assert _rows(tables.read(spark, "t_raw3"), "log_file_name") == [("f1",), ("f2",), ("f3",)]
     assert _rows(tables.read(spark, "t_bad3"), "log_file_name") == [("f2",), ("f3",)]
     assert _rows(tables.read(spark, "t_land3"), "user_login") == [("a",), ("b",), ("c",)]
+
+
+def test_retry_after_half_a_file_loads_the_other_half(spark):
+    from lakeprep.plans import loads
+
+    root = workspace.table_root(spark)
+    # Made-up stage; an append that stopped in the middle left only a part of its rows.
+    rows = [("f1", n, '{"user_login":"a"}') for n in range(1, 6)]
+    stage = spark.createDataFrame(rows, "log_file_name string, log_file_row_id long, raw_log string")
+    for name, schema in [("t_raw4", loads.RAW_SCHEMA), ("t_hist4", loads.HISTORY_SCHEMA), ("t_bad4", loads.QUARANTINE_SCHEMA), ("t_land4_files", loads.HISTORY_SCHEMA)]:
+        tables.create_empty(spark, name, schema, root)
+    spark.sql("DROP TABLE IF EXISTS t_land4")
+    for part in (stage.where("log_file_row_id < 3"), stage):
+        tables.truncate(spark, "t_hist4", root)
+        tables.truncate(spark, "t_land4_files", root)
+        loads.load_raw_logs(spark, part, "t_raw4", "t_hist4", "t_bad4")
+        loads.land_typed_logs(spark, part, "t_land4", "t_land4_files")
+    for name in ("t_raw4", "t_land4"):
+        assert _rows(tables.read(spark, name), "log_file_row_id") == [(n,) for n in range(1, 6)]
+
+
+def test_replaced_versions_go_wherever_the_table_lies(spark, scratch_dir, monkeypatch):
+    """A root outside the shared folder, another shared folder since, and a write that failed."""
+    table = lambda n: spark.range(n)
+    for n in (1, 2, 3):
+        tables.create_or_replace(spark, table(n), "t_versions", f"{scratch_dir}/elsewhere")
+    with pytest.raises(Exception):
+        tables.create_or_replace(spark, table(4).select(F.raise_error(F.lit("made-up failure"))), "t_versions", f"{scratch_dir}/elsewhere")
+    monkeypatch.setattr(workspace, "shared_dir", lambda spark: f"{scratch_dir}/another")
+    assert tables.remove_replaced(spark, "t_versions", keep=1) == 1
+    current, kept = tables.versions("t_versions")
+    assert spark.read.parquet(kept).count() == 2 and tables.read(spark, "t_versions").count() == 3
+    with pytest.raises(ValueError):
+        workspace.remove_own(spark, scratch_dir)
+    with pytest.raises(ValueError):
+        workspace.remove_own(spark, f"{current}/../..")
