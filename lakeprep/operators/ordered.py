@@ -141,3 +141,18 @@ def joined_text(df: DataFrame, keys: Sequence[str], order: str, text: str, separ
     sliced = _sliced(df.select(*keys, order, F.col(text).alias("_text")), keys, [order])
     parts = sliced.groupBy(*keys, PART).agg(F.expr(f"listagg(_text, '{sep}') WITHIN GROUP (ORDER BY {order})").alias("_part"))
     return parts.groupBy(*keys).agg(F.expr(f"listagg(_part, '{sep}') WITHIN GROUP (ORDER BY {PART})").alias(out))
+
+
+def numbered(df: DataFrame, keys: Sequence[str], order: Sequence[str], number: str, total: str) -> DataFrame:
+    """Add ``number``, the row's place (from 1) among the rows of its keys in ``order``, and ``total``, how many these are.
+
+    Keys are never NULL.  Each slice of a key is numbered by its own task.
+    """
+    keys = list(keys)
+    sliced = _sliced(df, keys, order).drop(SENTINEL)
+    sizes = sliced.groupBy(*keys, PART).agg(F.count(F.lit(1)).alias("_size"))
+    of_key = Window.partitionBy(*keys)
+    before = F.coalesce(F.sum("_size").over(of_key.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    shifts = sizes.select(*keys, PART, before.alias("_before"), F.sum("_size").over(of_key).alias(total))
+    place = F.row_number().over(Window.partitionBy(*keys, PART).orderBy(*[F.col(o).asc_nulls_first() for o in order]))
+    return sliced.join(shifts, [*keys, PART]).withColumn(number, place + F.col("_before")).drop(PART, "_before")
