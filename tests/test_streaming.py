@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 from lakeprep import workspace
 from lakeprep.operators import tables
 from lakeprep.plans.enrich import MERGE_KEY
-from lakeprep.streaming import aggregates, changes, ingest, merge
+from lakeprep.streaming import aggregates, batches, changes, ingest, merge, sessions
 
 
 def _write_log(folder: str, name: str, lines: list[str], when: dt.datetime) -> None:
@@ -129,3 +130,27 @@ def test_hourly_counts_update_earlier_windows(spark, scratch_dir):
         ingest.run_pending([aggregates.start_current_table(aggregates.hourly_event_counts(stream), name, ["window_start"], root, ckpt)])
     got = sorted((r.window_start, r.logins) for r in tables.read(spark, name).collect())
     assert got == [(dt.datetime(2026, 1, 5, 10), 2), (dt.datetime(2026, 1, 5, 11), 1)]
+
+
+def test_sessions_stay_current_whatever_the_order_of_arrival(spark, scratch_dir):
+    """Made-up events in any order, with copies, ties and a batch that runs again after a stop."""
+    draw = random.Random(1)
+    start = dt.datetime(2026, 1, 5)
+    rows = [(draw.choice("abc"), start + dt.timedelta(minutes=draw.randint(0, 1500)), draw.choice(["login", None])) for _ in range(120)]
+    rows += [(None, start, "x"), ("a", None, "x"), ("d", start, None), ("d", start + dt.timedelta(minutes=30), None), *rows[:20]]
+    draw.shuffle(rows)
+    root, schema = f"{scratch_dir}/sessions", "user_login string, datetime_iso8601 timestamp_ntz, user_event string"
+    for batch in range(4):
+        part = spark.createDataFrame(rows[batch * 36 : (batch + 1) * 36], schema)
+        for _ in range(1 + batch % 2):
+            sessions.add_events(part, root, f"q-{batch}", 30)
+    assert len(batches.finished(spark, root)) == 4
+    expected, events = [], {r for r in rows if r[0] and r[1]}
+    last = max(t for _, t, _ in events)
+    for gamer in "abcd":
+        for time in sorted(t for g, t, _ in events if g == gamer):
+            if not expected or expected[-1][0] != gamer or time - expected[-1][2] > dt.timedelta(minutes=30):
+                expected.append([gamer, time, time, 0])
+            expected[-1][2:] = time, expected[-1][3] + 1
+    got = sorted(tuple(r) for r in sessions.live_sessions(spark, root).collect())
+    assert got == [(*s, last - s[2] <= dt.timedelta(minutes=30)) for s in expected]
