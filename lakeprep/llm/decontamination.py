@@ -1,13 +1,14 @@
 """Benchmark items in training documents: rare n-gram seeds, then Smith-Waterman alignment.
 
-Every three neighbouring words of the items are hashed.  One pass over the documents reports which of these
-n-grams each document has.  An n-gram that many documents have says little, so each item keeps its rarer ones
-as seeds, at least half of them at any size of the corpus.  Documents that share two seeds with an item are aligned with it word by
+Of every four neighbouring words of the items, the first three are hashed, and so are both triples with one of the inner words left out,
+so that n-grams survive where single words were changed.  One pass over the documents reports which of these each document has.
+N-grams that few documents have are the seeds that say most; the commonest quarter of an item's n-grams counts half.  Documents
+that share two seeds with an item, or as much in common n-grams, are aligned with it word by
 word.  The alignment allows for words that were changed, added or left out, and its score is the share of the best
 possible one: 1 for a whole copy.
 
 Words are runs of ASCII letters and digits and of characters beyond ASCII, with A-Z lower-cased.  Null and empty
-texts match nothing, nor do items of fewer than four words.  Rows that are equal in id and text count as one document.
+texts match nothing.  An item of one or two words is a seed as a whole.  Rows that are equal in id and text count as one document.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ from lakeprep.llm.flat import BASE, LOWER, SpanHashes, flat_bytes, mix, slices,
 #: Bits of an n-gram's hash by which documents are filtered before the join.  The filter has this fixed size.
 FILTER_BITS = 22
 MATCH, MISMATCH, GAP = 2, -1, -1
+#: The places of an n-gram's words.  Items that are shorter than three words are taken whole.
+PLACES = (0, 1, 2), (0, 1, 3), (0, 2, 3)
+WHOLE = (0,), (0, 1)
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -34,20 +38,27 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return SpanHashes(flat).of(starts, ends), per_text
 
 
-def _grams(batches: Iterator[pa.RecordBatch], ids: list[str], words: int, wanted: bytes | None) -> Iterator[pa.RecordBatch]:
-    """The distinct n-grams of each text, or those that pass the filter."""
+def _grams(batches: Iterator[pa.RecordBatch], ids: list[str], wanted: bytes | None) -> Iterator[pa.RecordBatch]:
+    """The distinct n-grams of each item, or those of each document that pass the filter."""
     passes = None if wanted is None else np.unpackbits(np.frombuffer(wanted, np.uint8)).astype(bool)
     for batch in slices(batches):
         hashes, per_text = _word_hashes(batch.column("text"))
-        size = max(0, len(hashes) - words + 1)
-        grams = np.zeros(size, np.uint64)
-        for k in range(words):
-            grams = grams * BASE + hashes[k : k + size]
-        grams, text = mix(grams), np.repeat(np.arange(len(per_text)), per_text)
-        keep = text[:size] == text[words - 1 :]
-        if passes is not None:
-            keep &= passes[grams >> np.uint64(64 - FILTER_BITS)]
-        found = np.unique(np.rec.fromarrays([text[:size][keep], grams[keep]], names="text,gram"))
+        text = np.repeat(np.arange(len(per_text)), per_text)
+        found = []
+        for places in PLACES + WHOLE:
+            size = max(0, len(hashes) - places[-1])
+            grams = np.full(size, sum(4**p for p in places), np.uint64)
+            for p in places:
+                grams = grams * BASE + hashes[p : p + size]
+            grams, own = mix(grams), text[:size]
+            keep = own == text[places[-1] :]
+            if passes is not None:
+                keep &= passes[grams >> np.uint64(64 - FILTER_BITS)]
+            elif places in WHOLE:
+                keep &= per_text[own] == len(places)
+            found.append((own[keep], grams[keep]))
+        own, grams = (np.concatenate([f[k] for f in found]) for k in (0, 1))
+        found = np.unique(np.rec.fromarrays([own, grams], names="text,gram"))
         rows = pa.array(found["text"].astype(np.int64))
         yield pa.RecordBatch.from_arrays([*[batch.column(c).take(rows) for c in ids], pa.array(found["gram"].view(np.int64))], [*ids, "gram"])
 
@@ -93,7 +104,7 @@ def _aligned(batches: Iterator[pa.RecordBatch], min_score: float) -> Iterator[pa
 
 
 def find_leaks(
-    docs: DataFrame, items: DataFrame, words: int = 3, min_score: float = 0.5, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, items: DataFrame, min_score: float = 0.5, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """(doc_id, text_hash, item_id, score, first_word, last_word): each document that holds a copy of an item.
 
@@ -112,19 +123,22 @@ def find_leaks(
 
     asked = texts(items, "item_id", "text", "item_id").distinct()
     item_ids, doc_ids = ["item_id", "text_hash"], ["doc_id", "text_hash"]
-    of_items = written(asked.mapInArrow(lambda b: _grams(b, item_ids, words, None), "item_id long, text_hash long, gram long"), "items")
+    of_items = written(asked.mapInArrow(lambda b: _grams(b, item_ids, None), "item_id long, text_hash long, gram long"), "items")
     slots = of_items.select(F.shiftrightunsigned("gram", 64 - FILTER_BITS).alias("slot")).distinct().toArrow()
     bits = np.zeros(1 << FILTER_BITS, bool)
     bits[slots.column("slot").to_numpy()] = True
     wanted = np.packbits(bits).tobytes()
     read = texts(docs, id_col, text_col, "doc_id")
-    hits = written(read.mapInArrow(lambda b: _grams(b, doc_ids, words, wanted), "doc_id long, text_hash long, gram long"), "hits")
+    hits = written(read.mapInArrow(lambda b: _grams(b, doc_ids, wanted), "doc_id long, text_hash long, gram long"), "hits")
     counts = hits.groupBy("gram").agg(F.count(F.lit(1)).alias("in_docs"))
-    counted = of_items.join(counts, "gram")
-    limits = counted.groupBy(F.col("item_id").alias("limit_id"), F.col("text_hash").alias("item_hash")).agg(F.percentile_approx("in_docs", 0.75).alias("limit"))
+    counted = of_items.join(counts, "gram", "left").fillna(0, "in_docs")
+    limits = counted.groupBy(F.col("item_id").alias("limit_id"), F.col("text_hash").alias("item_hash")).agg(
+        F.percentile_approx("in_docs", 0.75).alias("limit"), F.least(F.lit(3), F.count(F.lit(1))).alias("needed")
+    )
     own_limit = (F.col("text_hash") == F.col("item_hash")) & F.col("item_id").eqNullSafe(F.col("limit_id"))
-    seeds = written(counted.join(limits, own_limit).where("in_docs <= limit").select("gram", "item_id", "item_hash"), "seeds")
-    shared = hits.join(seeds, "gram").groupBy(*doc_ids, "item_id", "item_hash").agg(F.count_distinct("gram").alias("seeds")).where("seeds >= 2")
+    weight = F.when(F.col("in_docs") <= F.col("limit"), 2).otherwise(1)
+    seeds = written(counted.join(limits, own_limit).select("gram", "item_id", "item_hash", "needed", weight.alias("weight")), "seeds")
+    shared = hits.join(seeds, "gram").groupBy(*doc_ids, "item_id", "item_hash", "needed").agg(F.sum("weight").alias("weight")).where("weight >= needed")
     asked_again = asked.select(F.col("item_id").alias("asked_id"), F.col("text_hash").alias("asked_hash"), F.col("text").alias("item"))
     named = shared.join(asked_again, (F.col("item_hash") == F.col("asked_hash")) & F.col("item_id").eqNullSafe(F.col("asked_id")))
     candidates = written(named.select(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"), "item_id", "item"), "candidates")

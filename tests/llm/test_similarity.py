@@ -96,3 +96,29 @@ def test_alignment_equals_the_cell_by_cell_one():
                 step = decontamination.MATCH if a[i] == b[j] else decontamination.MISMATCH
                 cells[i + 1, j + 1] = max(0, cells[i, j] + step, cells[i, j + 1] + decontamination.GAP, cells[i + 1, j] + decontamination.GAP)
         assert decontamination.align(a, b)[0] * decontamination.MATCH * len(a) == cells.max()
+
+
+def test_short_items_and_often_edited_copies_are_found(spark):
+    """Made-up items of one to thirty words; copies are whole, or have every third word changed, or many random edits."""
+    rng = random.Random(12)
+    words = [f"w{i}" for i in range(3000)]
+    noise = lambda k: " ".join(rng.choices(words, k=k))
+    items = [f"only{i} " + " ".join(rng.choices(words, k=i % 3)) for i in range(6)] + [noise(rng.randint(8, 30)) for _ in range(300)]
+    texts, wanted = [], set()
+    for i, item in enumerate(items):
+        copy = item.split()
+        if i % 3 == 1 and i > 5:
+            copy[2::3] = ["other"] * len(copy[2::3])
+        if i % 3 == 2 and i > 5:
+            for _ in range(len(copy) // 4):
+                at = rng.randrange(len(copy))
+                copy[at : at + 1] = rng.choice([["new"], ["more", copy[at]], []])
+        hashes = {w: n for n, w in enumerate({*copy, *item.split()})}
+        score = decontamination.align(*(np.array([hashes[w] for w in t]) for t in (item.split(), copy)))[0]
+        texts.append(f"{noise(40)} {' '.join(copy)} {noise(40)}")
+        wanted |= {(i, i)} if score >= 0.5 else set()
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), table).collect()}
+    assert found <= wanted and len(wanted) > 280
+    missed = wanted - found
+    assert not [i for i, _ in missed if i < 6 or i % 3 < 2] and len(missed) <= 0.02 * len(wanted)
