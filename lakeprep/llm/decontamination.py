@@ -2,8 +2,8 @@
 
 Of every four neighbouring words of the items, the first three are hashed, and so are both triples with one of the inner words left out,
 so that n-grams survive where single words were changed.  One pass over the documents reports which of these each document has.
-N-grams that few documents have are the seeds that say most; the commonest quarter of an item's n-grams counts half.  Documents
-that share two seeds with an item, or as much in common n-grams, are aligned with it word by
+N-grams that few documents have are the seeds that say most; the commonest quarter of an item's n-grams counts half.  A copy that
+scores half still has a tenth of an item's n-grams; documents with as much are aligned with it word by
 word.  The alignment allows for words that were changed, added or left out, and its score is the share of the best
 possible one: 1 for a whole copy.
 
@@ -133,16 +133,17 @@ def find_leaks(
     counts = hits.groupBy("gram").agg(F.count(F.lit(1)).alias("in_docs"))
     counted = of_items.join(counts, "gram", "left").fillna(0, "in_docs")
     limits = counted.groupBy(F.col("item_id").alias("limit_id"), F.col("text_hash").alias("item_hash")).agg(
-        F.percentile_approx("in_docs", 0.75).alias("limit"), F.least(F.lit(3), F.count(F.lit(1))).alias("needed")
+        F.percentile_approx("in_docs", 0.75).alias("limit"), F.greatest(F.least(F.lit(3), F.count(F.lit(1))), F.floor(F.count(F.lit(1)) / 10)).alias("needed")
     )
     own_limit = (F.col("text_hash") == F.col("item_hash")) & F.col("item_id").eqNullSafe(F.col("limit_id"))
     weight = F.when(F.col("in_docs") <= F.col("limit"), 2).otherwise(1)
     seeds = written(counted.join(limits, own_limit).select("gram", "item_id", "item_hash", "needed", weight.alias("weight")), "seeds")
     shared = hits.join(seeds, "gram").groupBy(*doc_ids, "item_id", "item_hash", "needed").agg(F.sum("weight").alias("weight")).where("weight >= needed")
-    asked_again = asked.select(F.col("item_id").alias("asked_id"), F.col("text_hash").alias("asked_hash"), F.col("text").alias("item"))
-    named = shared.join(asked_again, (F.col("item_hash") == F.col("asked_hash")) & F.col("item_id").eqNullSafe(F.col("asked_id")))
-    candidates = written(named.select(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"), "item_id", "item"), "candidates")
+    found = shared.select(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"), F.col("item_id").alias("asked_id"), "item_hash")
+    candidates = written(found, "candidates")
     one_each = read.join(candidates, (F.col("text_hash") == F.col("found_hash")) & F.col("doc_id").eqNullSafe(F.col("found_id")))
+    asked = asked.select("item_id", F.col("text_hash").alias("asked_hash"), F.col("text").alias("item"))
+    one_each = one_each.join(asked, (F.col("item_hash") == F.col("asked_hash")) & F.col("item_id").eqNullSafe(F.col("asked_id")))
     aligned = one_each.select(*doc_ids, "text", "item_id", "item").mapInArrow(
         lambda b: _aligned(b, min_score), "doc_id long, text_hash long, item_id long, score double, first_word long, last_word long"
     )

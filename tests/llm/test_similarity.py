@@ -103,7 +103,7 @@ def test_short_items_and_often_edited_copies_are_found(spark):
     rng = random.Random(12)
     words = [f"w{i}" for i in range(3000)]
     noise = lambda k: " ".join(rng.choices(words, k=k))
-    items = [f"only{i} " + " ".join(rng.choices(words, k=i % 3)) for i in range(6)] + [noise(rng.randint(8, 30)) for _ in range(300)]
+    items = [f"only{i} " + " ".join(rng.choices(words, k=i % 3)) for i in range(6)] + [noise(rng.randint(8, 70)) for _ in range(300)]
     texts, wanted = [], set()
     for i, item in enumerate(items):
         copy = item.split()
