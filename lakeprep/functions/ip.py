@@ -57,3 +57,31 @@ def register_sql_functions(spark: SparkSession, width: int = DEFAULT_BUCKET_WIDT
         "CREATE OR REPLACE TEMPORARY FUNCTION ip_join_key(ip STRING) RETURNS BIGINT "
         f"RETURN ip_to_int(ip) - pmod(ip_to_int(ip), CAST({int(width)} AS BIGINT))"
     )
+
+
+def address_blocks(lo: Column, hi: Column) -> Column:
+    """The fewest blocks ``a.b.c.d/n`` that cover exactly the integers from ``lo`` to ``hi``, as an array in order.
+
+    The highest bit in which ``lo`` and ``hi + 1`` differ gives the multiple of the largest power of two between them.
+    Blocks grow from ``lo`` up to that point, one for each bit of the way there, and shrink after it.
+    """
+    one = F.lit(1).cast("bigint")
+
+    def power(k: Column) -> Column:
+        return F.call_function("shiftleft", one, k)
+
+    def parts(start: Column, end: Column) -> Column:
+        bits = F.sequence(F.lit(0), F.length(F.bin(start.bitwiseXOR(end))).cast("int") - 1)
+        middle = end - F.pmod(end, power(F.get(F.reverse(bits), 0)))
+        rising = F.filter(bits, lambda k: (middle - start).bitwiseAND(power(k)) != 0)
+        falling = F.filter(F.reverse(bits), lambda k: (end - middle).bitwiseAND(power(k)) != 0)
+        return F.concat(
+            F.transform(rising, lambda k: F.struct((start + F.pmod(middle - start, power(k))).alias("first"), k.alias("bits"))),
+            F.transform(falling, lambda k: F.struct((end - F.pmod(end, power(k)) - power(k)).alias("first"), k.alias("bits"))),
+        )
+
+    def text(block: Column) -> Column:
+        octets = [F.pmod(F.call_function("shiftright", block["first"], F.lit(shift)), F.lit(256)).cast("string") for shift in (24, 16, 8, 0)]
+        return F.concat(F.concat_ws(".", *octets), F.lit("/"), (32 - block["bits"]).cast("string"))
+
+    return F.transform(parts(lo, hi + 1), text)

@@ -1,14 +1,18 @@
-"""Activity of gamers over time: who stays, and how many are online at once.
+"""Activity of gamers over time: who stays, how many are online at once, and how many are active in a period.
 
-Both jobs read the enhanced table.
+The jobs read the enhanced table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeprep import workspace
 from lakeprep.functions.times import elapsed_micros
+from lakeprep.operators import tables
 from lakeprep.operators.ordered import neighbour
 from lakeprep.plans.gamelogs import distinct_events, enhanced_table
 
@@ -69,3 +73,73 @@ def peak_concurrent_gamers(spark: SparkSession, data_dir: str) -> DataFrame:
     paired = neighbour(distinct_events(spark, data_dir), ["gamer_name"], order, order)
     sessions = paired.where((F.col("game_event_name") == "login") & (F.col("next_game_event_name") == "logout"))
     return peak_online(sessions.select(F.col("game_event_utc").alias("login"), F.col("next_game_event_utc").alias("logout")))
+
+
+#: Hashes that a day's summary keeps.  Up to this many gamers a period's count is exact; beyond, its standard error is below 1 %.
+SUMMARY_SIZE = 16384
+
+
+def daily_summaries(hashes: DataFrame, size: int = SUMMARY_SIZE) -> DataFrame:
+    """One row per ``utc_day``: the ``size`` smallest distinct values of ``gamer_hash``, and the next one as the bound.
+
+    Smallest values of parts of a day hold those of the whole day, so summaries can be merged without the events.
+    """
+    place = F.row_number().over(Window.partitionBy("utc_day").orderBy("gamer_hash"))
+    smallest = hashes.select("utc_day", "gamer_hash").distinct().withColumn("_place", place).where(F.col("_place") <= size + 1)
+    kept = F.collect_list(F.when(F.col("_place") <= size, F.col("gamer_hash")))
+    return smallest.groupBy("utc_day").agg(F.array_sort(kept).alias("hashes"), F.max(F.when(F.col("_place") > size, F.col("gamer_hash"))).alias("bound"))
+
+
+def add_to_summaries(spark: SparkSession, events: DataFrame, name: str, root: str, size: int = SUMMARY_SIZE) -> None:
+    """Bring table ``name`` (created when absent) up to date with new or late ``events``; only their own days are rewritten.
+
+    Repeated events change nothing.  Events without a gamer or a time are left out.
+    """
+    day = F.to_date("game_event_utc").alias("utc_day")
+    new = events.where("gamer_name IS NOT NULL AND game_event_utc IS NOT NULL").select(day, F.xxhash64("gamer_name").alias("gamer_hash"))
+    path = workspace.run_dir(spark, "daily-gamers")
+    daily_summaries(new, size).write.parquet(path)
+    added = spark.read.parquet(path)
+    if not spark.catalog.tableExists(name):
+        tables.create_partitioned(spark, name, added.select("hashes", "bound", "utc_day").schema, "utc_day", root)
+    days = [r.utc_day for r in added.select("utc_day").collect()]
+    stored = tables.read(spark, name).where(F.col("utc_day").isin(days))
+    known = [r.utc_day for r in stored.select("utc_day").collect()]
+    tables.append(spark, added.where(~F.col("utc_day").isin(known)), name)
+    if known:
+        each = F.concat("hashes", F.when(F.col("bound").isNull(), F.array().cast("array<bigint>")).otherwise(F.array("bound")))
+        both = stored.unionByName(added.where(F.col("utc_day").isin(known))).select("utc_day", F.explode(each).alias("gamer_hash"))
+        tables.replace_partitions(spark, name, daily_summaries(both, size), "utc_day", known, root)
+    workspace.remove_own(spark, path)
+
+
+def active_in_periods(summaries: DataFrame, periods: Sequence[int] = (1, 7, 28)) -> DataFrame:
+    """For every day from the first to the last of ``summaries``: distinct gamers of the periods of so many days that end with it.
+
+    Below the smallest bound of a period's days, their summaries hold every gamer's hash.  Hashes are spread evenly, so the number
+    below the bound, divided by the share of all hashes that lies below it, estimates the number of gamers.
+    """
+    days = summaries.agg(F.sequence(F.min("utc_day"), F.max("utc_day")).alias("_days")).select(F.explode("_days").alias("utc_day"))
+    gamers = summaries.select("utc_day", F.explode("hashes").alias("_hash"))
+    following = gamers.withColumn("_next", F.lead("utc_day").over(Window.partitionBy("_hash").orderBy("utc_day")))
+    result = days
+    for length in periods:
+        ends = F.sequence(F.lit(0), F.lit(length - 1))
+        covered = summaries.where("bound IS NOT NULL").select(F.explode(F.transform(ends, lambda i: F.date_add("utc_day", i))).alias("utc_day"), "bound")
+        bounds = covered.groupBy("utc_day").agg(F.min("bound").alias("_bound"))
+        # A gamer counts for the days up to the next active one, so once for each period.
+        reach = F.least(F.lit(length), F.coalesce(F.date_diff("_next", "utc_day"), F.lit(length)))
+        counted = following.select("_hash", F.explode(F.transform(F.sequence(F.lit(0), reach - 1), lambda i: F.date_add("utc_day", i))).alias("utc_day"))
+        below = counted.join(F.broadcast(bounds), "utc_day", "left").where("_bound IS NULL OR _hash < _bound")
+        share = (F.col("_bound").cast("double") + 2.0**63) / 2.0**64
+        estimate = F.count(F.lit(1)) / F.coalesce(F.first(share), F.lit(1.0))
+        result = result.join(below.groupBy("utc_day").agg(estimate.alias(f"gamers_{length}d")), "utc_day", "left")
+    return result.na.fill(0.0)
+
+
+def rolling_active_gamers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct gamers of each UTC day, and of the 7 and 28 days that end with it, from stored daily summaries."""
+    name, root = "daily_gamers", workspace.table_root(spark)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    add_to_summaries(spark, enhanced_table(spark, data_dir), name, root)
+    return active_in_periods(tables.read(spark, name))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeprep import workspace
 from lakeprep.operators import tables
+from lakeprep.operators.similar_names import closest_names
 from lakeprep.sources import feeds
 from lakeprep.sources.files import list_files, read_binary_files
 from lakeprep.sources.tables import load
@@ -246,3 +247,26 @@ def website_catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     difference = now.unionByName(before).groupBy(*row).agg(F.sum("_count").alias("_more")).where(F.col("_more") != 0)
     change = F.when(F.col("_more") > 0, "publish").otherwise("withdraw")
     return difference.select(*row, change.alias("change"), F.abs("_more").alias("copies"))
+
+
+def suggest_images(products: DataFrame, images: DataFrame, most: int = 2) -> DataFrame:
+    """For each URL without an image: the unused images whose file name is closest, at most ``most`` edits away.
+
+    Letter case doesn't count.  Equally close images are all suggested, and one image may be suggested for several URLs.
+    """
+    def named(df: DataFrame, path: str) -> DataFrame:
+        return df.withColumn("name", F.lower(F.substring_index(path, "/", -1))).where("name != ''")
+
+    path = F.substring("direct_url", URL_PATH_START, URL_PATH_LENGTH)
+    urls = products.where("direct_url IS NOT NULL").select("direct_url", path.alias("relative_path")).distinct()
+    files = images.select("relative_path").distinct()
+    broken = named(urls.join(files, "relative_path", "left_anti").select("direct_url"), "direct_url")
+    free = named(files.join(urls, "relative_path", "left_anti"), "relative_path")
+    found = closest_names(broken.select("name"), free.select("name"), most)
+    suggested = found.join(broken.withColumnRenamed("name", "asked"), "asked").join(free.withColumnRenamed("name", "held"), "held")
+    return suggested.select("direct_url", "relative_path", "distance")
+
+
+def catalog_image_suggestions(spark: SparkSession, data_dir: str, most: int = 2) -> DataFrame:
+    """Unused images that may belong to the clothing items whose URL leads to none, so that the catalog can be repaired."""
+    return suggest_images(load(spark, data_dir, "catalog_products"), load(spark, data_dir, "image_files"), most)

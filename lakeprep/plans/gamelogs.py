@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep import workspace
-from lakeprep.functions.ip import DEFAULT_BUCKET_WIDTH, ip_bucket, ipv4_to_int, parse_ip, register_sql_functions
+from lakeprep.functions.ip import DEFAULT_BUCKET_WIDTH, address_blocks, ip_bucket, ipv4_to_int, parse_ip, register_sql_functions
 from lakeprep.functions.times import elapsed_micros, minutes_crossed, timestamp_text, utc_to_local
 from lakeprep.operators import tables
 from lakeprep.operators.components import component_sizes, components
@@ -519,3 +519,15 @@ def ip_locations_disjoint(spark: SparkSession, data_dir: str) -> DataFrame:
     priority = ["country", "region", "city", "postal_code", "timezone"]
     disjoint = disjoint_ranges(load(spark, data_dir, "ip_locations"), "start_ip_int", "end_ip_int", priority)
     return disjoint.select("start_ip_int", "end_ip_int", *place)
+
+
+def country_address_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest address blocks that cover each country's addresses, for firewalls and routing.
+
+    Where ranges overlap, the narrowest one decides, as in ``ip_locations_disjoint``.  Neighbouring ranges of a country are
+    joined first, whatever their city.  Integers that are no IPv4 address and places without a country are left out.
+    """
+    ranges = disjoint_ranges(load(spark, data_dir, "ip_locations"), "start_ip_int", "end_ip_int", ["country"])
+    lo, hi = F.greatest("start_ip_int", F.lit(0)), F.least("end_ip_int", F.lit(2**32 - 1))
+    inside = ranges.where("country IS NOT NULL").select("country", lo.alias("lo"), hi.alias("hi")).where("lo <= hi")
+    return inside.select("country", F.explode(address_blocks(F.col("lo"), F.col("hi"))).alias("block"))
