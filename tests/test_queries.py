@@ -9,10 +9,10 @@ import inspect
 
 import pytest
 
-from lakeprep.plans import activity, catalog, gamelogs, loads, reference_sql, reference_sql_names, trails
+from lakeprep.plans import activity, catalog, gamelogs, loads, reference_sql, reference_sql_names, retention, trails
 from tests.helpers import bag, duck
 
-MODULES = [activity, gamelogs, trails, catalog, loads]
+MODULES = [activity, gamelogs, trails, catalog, loads, retention]
 JOBS = {
     name: getattr(module, name)
     for name in reference_sql_names()
