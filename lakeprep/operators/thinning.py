@@ -63,6 +63,8 @@ def kept_vertices(vertices: DataFrame, tolerance: float, whole: int = WHOLE) ->
         rows.write.parquet(path)
         return spark.read.parquet(path)
 
+    # Written first: if the input comes from a join on the line, Spark would otherwise keep each line in the task of that join.
+    vertices = written(vertices, "flat-vertices")
     at = F.struct("x", "y")
     ends = written(vertices.groupBy("line").agg(F.max("place").alias("b"), F.min_by(at, "place").alias("_a"), F.max_by(at, "place").alias("_b")), "line-ends")
     kept = ends.select("line", F.explode(F.array_distinct(F.array(F.lit(1).cast("bigint"), F.col("b").cast("bigint")))).alias("place"))
