@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeprep.operators.components import component_sizes, components
 from lakeprep.operators.ordered import neighbour, running_max
-from lakeprep.operators.range_join import range_join
+from lakeprep.operators.range_join import BUCKET, CELL, in_cells, range_join
 
 ranges_strategy = st.lists(
     st.tuples(st.integers(-200_000, 400_000), st.integers(0, 250_000)), min_size=0, max_size=12
@@ -41,6 +41,18 @@ def test_range_join_left_keeps_unmatched_points(spark):
     assert got == [(0, 0), (1, None), (2, None)]
 
 
+def test_points_meet_few_ranges_however_dense_these_lie(spark):
+    dense = [(i, i * 16, i * 16 + 15) for i in range(4096)]
+    whole = [(4096 + i, 0, 65_535) for i in range(3)]
+    rdf = spark.createDataFrame(dense + whole, "rid int, lo long, hi long")
+    pdf = spark.createDataFrame([(i, i * 13) for i in range(5000)], "pid int, v long")
+    points, ranges = in_cells(pdf, rdf, "v", "lo", "hi")
+    assert ranges.count() <= 3 * 4099
+    # Each point lies in four ranges.
+    assert points.join(ranges, [BUCKET, CELL]).count() <= 5000 * 16
+    assert range_join(pdf, rdf, "v", "lo", "hi").count() == 5000 * 4
+
+
 def _events(hot_share: float = 0.4, n: int = 3000, seed: int = 7):
     rng = random.Random(seed)
     rows = []
