@@ -36,7 +36,8 @@ def closest_names(asked: DataFrame, held: DataFrame, most: int) -> DataFrame:
         distinct = names.where(F.col("name").isNotNull()).distinct()
         return distinct.select(F.col("name").alias(out), F.explode(F.transform(forms, lambda form: F.xxhash64(form))).alias("_form"))
 
-    pairs = listed(asked, "asked").join(listed(held, "held"), "_form").where(F.abs(F.length("asked") - F.length("held")) <= most)
+    # A name has up to a thousand forms or more, so a small table of names becomes a large one: too large to be sent to every task.
+    pairs = listed(asked, "asked").join(listed(held, "held").hint("merge"), "_form").where(F.abs(F.length("asked") - F.length("held")) <= most)
     measured = pairs.select("asked", "held").distinct().withColumn("distance", F.levenshtein("asked", "held", most)).where("distance >= 0")
     least = F.min("distance").over(Window.partitionBy("asked"))
     return measured.withColumn("_least", least).where("distance = _least").drop("_least")

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import ipaddress
 import random
+from contextlib import redirect_stdout
 
 import pyspark.sql.functions as F
 
@@ -84,3 +86,14 @@ def test_closest_names_equal_a_comparison_of_all(spark):
             least = min((d for *_, d in near), default=most + 1)
             expected |= {pair for pair in near if pair[2] == least <= most}
         assert sorted(tuple(r) for r in closest_names(*frames, most).collect()) == sorted(expected)
+
+
+def test_forms_of_names_are_not_sent_to_every_task(spark):
+    names = spark.createDataFrame([("coat",), ("boat",)], "name string")
+    found = closest_names(names, names.where("name = 'boat'"), 2)
+    buf = io.StringIO()
+    with redirect_stdout(buf):
+        found.explain()
+    joins = [line for line in buf.getvalue().splitlines() if "Join [_form" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+    assert sorted(tuple(r) for r in found.collect()) == [("boat", "boat", 0), ("coat", "boat", 1)]
