@@ -460,24 +460,41 @@ def shared_ip_gamer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# The enrichment in Spark SQL.  Ranges are repeated for every 65,536-wide bucket
-# they touch, so the join is an equality on the bucket plus the bounds check.
+# The enrichment in Spark SQL.  Ranges are repeated for every 65,536-wide bucket they
+# touch, and buckets are cut into cells by the number of their ranges (see range_join),
+# so the join is an equality on bucket and cell plus the bounds check.
 ENRICH_IN_SPARK_SQL = """
+WITH pieces AS (
+  SELECT r.*,
+         explode(sequence(start_ip_int - pmod(start_ip_int, 65536), end_ip_int - pmod(end_ip_int, 65536),
+                          CAST(65536 AS BIGINT))) AS bucket_key
+  FROM {locations} r
+  WHERE start_ip_int <= end_ip_int AND timezone IS NOT NULL
+), bounded AS (
+  SELECT *, greatest(start_ip_int - bucket_key, 0) AS first, least(end_ip_int - bucket_key, 65535) AS last
+  FROM pieces
+), widths AS (
+  SELECT bucket_key, CAST(ceil(greatest(65536, sum(last - first + 1)) / count(*)) AS BIGINT) AS cell_width
+  FROM bounded
+  GROUP BY bucket_key
+), ranges AS (
+  SELECT /*+ BROADCAST(w) */ b.*, explode(sequence(first div cell_width, last div cell_width)) AS cell
+  FROM bounded b JOIN widths w ON b.bucket_key = w.bucket_key
+), events AS (
+  SELECT /*+ BROADCAST(w) */ p.*, w.bucket_key, (ip_to_int(p.ip_address) - w.bucket_key) div w.cell_width AS cell
+  FROM {parsed} p JOIN widths w ON ip_join_key(p.ip_address) = w.bucket_key
+  WHERE p.datetime_iso8601 IS NOT NULL
+)
 SELECT p.ip_address, p.user_login AS gamer_name, p.user_event AS game_event_name,
        p.datetime_iso8601 AS game_event_utc, l.city, l.region, l.country, l.timezone AS gamer_ltz_name,
        convert_timezone('UTC', l.timezone, p.datetime_iso8601) AS game_event_ltz,
        dayname(convert_timezone('UTC', l.timezone, p.datetime_iso8601)) AS dow_name,
        h.tod_name
-FROM {parsed} p
-JOIN (SELECT r.*,
-             explode(sequence(start_ip_int - pmod(start_ip_int, 65536), end_ip_int - pmod(end_ip_int, 65536),
-                              CAST(65536 AS BIGINT))) AS bucket_key
-      FROM {locations} r
-      WHERE start_ip_int <= end_ip_int AND timezone IS NOT NULL) l
-  ON ip_join_key(p.ip_address) = l.bucket_key
+FROM events p
+JOIN ranges l
+  ON p.bucket_key = l.bucket_key AND p.cell = l.cell
  AND ip_to_int(p.ip_address) BETWEEN l.start_ip_int AND l.end_ip_int
 JOIN {labels} h ON h.hour = hour(convert_timezone('UTC', l.timezone, p.datetime_iso8601))
-WHERE p.datetime_iso8601 IS NOT NULL
 """
 
 
