@@ -43,6 +43,21 @@ def test_ingest_lands_each_file_once_across_restarts(spark, scratch_dir):
     assert all(s.microsecond == 0 for s in stamps)
 
 
+def test_ingest_of_many_small_files_takes_few_tasks(spark, scratch_dir):
+    stage, landing, bad, ckpt = (os.path.join(scratch_dir, p) for p in ("stage", "landing", "bad", "ckpt"))
+    most = ingest.TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    when = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
+    # Made-up log files of one record each.
+    for n in range(most + 20):
+        _write_log(stage, f"logs/{n}.json", [f'{{"user_login":"u{n}"}}'], when)
+    query = ingest.start_ingest(spark, stage, landing, bad, ckpt)
+    ingest.run_pending([query])
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(stage.numTasks for stage in stages if stage) <= most
+    assert {r.user_login for r in ingest.landed_rows(spark, landing).collect()} == {f"u{n}" for n in range(most + 20)}
+
+
 def _landed_schema():
     from lakeprep.plans.loads import LANDING_SCHEMA
 
