@@ -177,3 +177,16 @@ def test_file_names_with_spaces_and_accents_come_back_as_they_are(spark, scratch
     logged = {r.log_file_name for r in logs.read_log_files(spark, f"{scratch_dir}/in").collect()}
     listed = {r.relative_path[1:] for r in files.list_files(spark, f"{scratch_dir}/in").collect()}
     assert read == logged == listed == set(names)
+
+
+def test_records_are_parsed_and_sorted_once(spark):
+    """Filters on the typed fields don't repeat the parsing, and copies are dropped with one sort."""
+    # Records made up for the test.
+    raw = '{"datetime_iso8601":"2026-01-06 00:00:00","ip_address":"1.0.0.1","user_event":"login","user_login":"ann"}'
+    rows = [("a.json", 1, raw), ("a.json", 1, raw), ("a.json", 2, '{"agent":"x","user_login":"bob"}'), ("a.json", 3, raw + " x"), ("a.json", 4, None)]
+    records = spark.createDataFrame(rows, "log_file_name string, log_file_row_id bigint, raw_log string")
+    found = logs.parsed_logs(records).where("datetime_iso8601 IS NOT NULL AND ip_address LIKE '1.%' AND user_login <> 'bob'")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("parseJson") == 1
+    assert plan.count("Sort [") == 1
+    assert [(r.log_file_row_id, r.user_login) for r in found.collect()] == [(1, "ann")]
